@@ -39,7 +39,7 @@ def as_double(v: Column) -> Column:
     k = kind(v)
     return (
         F.when(k == "number", F.try_variant_get(v, "$", "double"))
-        .when(k == "string", F.try_cast(F.variant_get(v, "$", "string"), "double"))
+        .when(k == "string", F.variant_get(v, "$", "string").try_cast("double"))
     )
 
 
@@ -49,7 +49,7 @@ def as_bigint(v: Column) -> Column:
     text = F.variant_get(v, "$", "string")
     return (
         F.when(k == "number", F.when(F.schema_of_variant(v).isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL(1,0)") | F.schema_of_variant(v).rlike(r"^DECIMAL\(\d+,0\)$"), F.try_variant_get(v, "$", "bigint")))
-        .when(k == "string", F.try_cast(text, "bigint"))
+        .when(k == "string", text.try_cast("bigint"))
     )
 
 

@@ -11,7 +11,7 @@ _DECIMAL = r"^-?[0-9]+$"
 def numeric_id(id_col: Column | str) -> Column:
     """The id as bigint when it is a decimal integer that fits 64 bits, else null."""
     c = F.col(id_col) if isinstance(id_col, str) else id_col
-    return F.when(c.rlike(_DECIMAL), F.try_cast(c, "bigint"))
+    return F.when(c.rlike(_DECIMAL), c.try_cast("bigint"))
 
 
 def feed_order_columns(id_col: Column | str) -> list[Column]:

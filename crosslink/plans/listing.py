@@ -59,7 +59,7 @@ def market_flatten(events: DataFrame) -> DataFrame:
         F.col("m.lastTradePrice").alias("lastTradePrice"),
         F.col("m.bestBid").alias("bestBid"),
         F.col("m.bestAsk").alias("bestAsk"),
-        F.try_cast(F.col("m.volume"), "double").alias("volume"),
+        F.col("m.volume").try_cast("double").alias("volume"),
     )
 
 
