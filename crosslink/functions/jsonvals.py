@@ -61,3 +61,9 @@ def as_json_text(v: Column) -> Column:
 def array_items(v: Column) -> Column:
     """The elements of a JSON array as array<variant>; null when not an array."""
     return F.when(kind(v) == "array", F.variant_get(v, "$", "array<variant>"))
+
+
+def as_scalar_text(v: Column) -> Column:
+    """A JSON string as its text, or a JSON number as its literal; other kinds give null."""
+    k = kind(v)
+    return F.when(k == "string", F.variant_get(v, "$", "string")).when(k == "number", F.to_json(v))

@@ -14,6 +14,9 @@ from crosslink.functions.text import match_text
 from crosslink.operators.encoders import hashed_text_vectors as _hashed_text_vectors
 from crosslink.operators.vectors import audit_vectors
 from crosslink.plans import board, link, listing, reports
+from crosslink.session import scratch_dir
+from crosslink.sources import pages
+from crosslink.sources.snapshots import write_snapshot
 
 
 def _read(spark, base, *names):
@@ -237,3 +240,85 @@ def table_stats(spark: SparkSession, base: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- landed pages
+
+
+def _landings(spark: SparkSession, base: str, venue: str) -> pages.Landings:
+    (raw,) = _read(spark, base, T.LISTING_PAGES if venue == pages.LISTING else T.BOARD_PAGES)
+    return pages.Landings(raw, venue)
+
+
+def listing_page_audit(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Verdict and acceptance of every listing landing; bad landings go to a quarantine table."""
+    land = _landings(spark, base, pages.LISTING)
+    folder = out or scratch_dir(spark, "listing_page_audit")
+    land.quarantine(("ok", "empty")).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return land.audit.select("page_id", "crawl_id", "page_no", "verdict", "n_events", "accepted")
+
+
+def board_page_audit(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Verdict, last-page flag and acceptance of every board landing, quarantining the bad ones."""
+    land = _landings(spark, base, pages.BOARD)
+    folder = out or scratch_dir(spark, "board_page_audit")
+    land.quarantine(("ok",)).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return land.audit.select("page_id", "crawl_id", "page_no", "verdict", "n_events", "is_last", "accepted")
+
+
+def crawl_health(spark: SparkSession, base: str) -> DataFrame:
+    """How far each crawl of each venue got, where it broke and whether it is complete."""
+    cols = ["venue", "crawl_id", "end_page", "first_gap", "pages_used", "complete", "events", "landings"]
+    listing_progress = _landings(spark, base, pages.LISTING).progress.select(*cols)
+    board_progress = _landings(spark, base, pages.BOARD).progress.select(*cols)
+    return listing_progress.unionByName(board_progress)
+
+
+def latest_complete_crawls(spark: SparkSession, base: str) -> DataFrame:
+    """Per venue, the complete crawl with the largest crawl_id: the one the nightly run uses."""
+    return pages.latest_complete_crawls(_landings(spark, base, pages.LISTING), _landings(spark, base, pages.BOARD))
+
+
+def _incomplete_report(progress: DataFrame) -> DataFrame:
+    return progress.where(~F.col("complete")).select(
+        "crawl_id", "end_page", "first_gap", "pages_used",
+        F.when(F.col("end_page").isNull(), F.lit("no_end_page")).otherwise(F.lit("truncated")).alias("problem"),
+    )
+
+
+def listing_crawl_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Open events of every listing crawl, saved slim as Parquet and JSON lines.
+
+    Also writes the crawls that are truncated or lack an end page, and the landings that
+    failed to parse, next to the snapshot. Returns the saved Parquet table.
+    """
+    land = _landings(spark, base, pages.LISTING)
+    folder = out or scratch_dir(spark, "listing_crawl_ingest")
+    rows = pages.listing_page_events(land.pages, land.used)
+    write_snapshot(rows, folder, "listing_events", keep=pages.LISTING_INGEST_COLUMNS)
+    _incomplete_report(land.progress).write.mode("overwrite").parquet(f"{folder}/incomplete_crawls")
+    land.quarantine(("ok", "empty")).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/listing_events.parquet")
+
+
+def board_crawl_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Active markets of every board crawl, saved as Parquet and JSON lines (ISO times).
+
+    Also writes the crawls that stop before their last page and quarantines bad landings.
+    Returns the saved Parquet table.
+    """
+    land = _landings(spark, base, pages.BOARD)
+    folder = out or scratch_dir(spark, "board_crawl_ingest")
+    active = pages.board_page_markets(land.pages, land.used).where(F.col("status") == board.ACTIVE_STATUS)
+    write_snapshot(active, folder, "board_markets", keep=pages.BOARD_INGEST_COLUMNS)
+    _incomplete_report(land.progress).write.mode("overwrite").parquet(f"{folder}/incomplete_crawls")
+    land.quarantine(("ok",)).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/board_markets.parquet")
+
+
+def board_absent_defaults(spark: SparkSession, base: str) -> DataFrame:
+    """Every market of the used board pages with the venue's defaults for absent keys."""
+    land = _landings(spark, base, pages.BOARD)
+    return pages.board_page_markets(land.pages, land.used).select(
+        "crawl_id", "page_no", "event_pos", "market_pos", "title", "event_ticker", "category", "volume"
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crosslink.functions import jsonvals as J
 from crosslink.functions.order import feed_order_columns
 from crosslink.operators.relational import dense_rank_global
+from crosslink.sources.snapshots import select_existing
 
 SLIM_COLUMNS = [
     "id", "title", "description", "endDate", "startDate", "volume", "liquidity",
@@ -21,12 +22,6 @@ def open_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("closed") == F.lit(False))
 
 
-def select_existing(df: DataFrame, keep: list[str]) -> DataFrame:
-    """The listed columns that exist, in list order, names matched exactly."""
-    present = set(df.columns)
-    return df.select(*[F.col(f"`{c}`") for c in keep if c in present])
-
-
 def open_slim(events: DataFrame) -> DataFrame:
     return select_existing(open_events(events), SLIM_COLUMNS)
 
@@ -63,14 +58,6 @@ def market_flatten(events: DataFrame) -> DataFrame:
     )
 
 
-def nested_as_json(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Replace array, struct and map columns by their JSON text; null fields are written."""
-    out = df
-    for name in columns:
-        out = out.withColumn(name, F.to_json(F.col(name), {"ignoreNullFields": "false"}))
-    return out
-
-
 def nested_json(events: DataFrame) -> DataFrame:
     opened = open_events(events)
     return opened.select(
