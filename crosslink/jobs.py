@@ -13,7 +13,7 @@ from crosslink import tables as T
 from crosslink.functions.text import match_text
 from crosslink.operators.encoders import hashed_text_vectors as _hashed_text_vectors
 from crosslink.operators.vectors import audit_vectors
-from crosslink.plans import board, link, listing, reports
+from crosslink.plans import board, link, listing, nightly, reports
 from crosslink.session import scratch_dir
 from crosslink.sources import pages
 from crosslink.sources.snapshots import write_snapshot
@@ -149,15 +149,30 @@ def nearest_listing_event_hashed(spark: SparkSession, base: str) -> DataFrame:
     return link.nearest_listing_event_hashed(le, be)
 
 
-def snapshot_link(spark: SparkSession, base: str) -> DataFrame:
+def _snapshot_link_rows(spark: SparkSession, base: str) -> DataFrame:
     run = _Linked(spark, base)
     rows = run.active.select(F.col("event_ticker2").alias("ticker"), "title")
     return link.link_rows(rows, run.winners, run.opened, board.first_price_per_title(run.active), "ticker")
 
 
-def snapshot_link_hashed(spark: SparkSession, base: str) -> DataFrame:
+def _saved(spark: SparkSession, rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``rows`` as a Parquet and JSON-lines snapshot and return the saved Parquet table."""
+    info = write_snapshot(rows, folder, name)
+    return spark.read.parquet(info["parquet"])
+
+
+def snapshot_link(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Active board markets linked to open listing events by stored vectors, with both venues' prices.
+
+    The link table is saved as Parquet and JSON lines under ``out``; the saved table is returned.
+    """
+    return _saved(spark, _snapshot_link_rows(spark, base), out or scratch_dir(spark, "snapshot_link"), "links")
+
+
+def snapshot_link_hashed(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The snapshot link with both sides encoded offline by the hashing encoder, saved like ``snapshot_link``."""
     le, be = _read(spark, base, T.LISTING_EVENTS, T.BOARD_EVENTS)
-    return link.snapshot_link_hashed(le, be)
+    return _saved(spark, link.snapshot_link_hashed(le, be), out or scratch_dir(spark, "snapshot_link_hashed"), "links")
 
 
 def snapshot_link_by_id(spark: SparkSession, base: str) -> DataFrame:
@@ -233,7 +248,7 @@ def table_stats(spark: SparkSession, base: str) -> DataFrame:
     stages = [
         ("listing_open", listing.open_slim(le)),
         ("board_active", board.board_active_markets(be)),
-        ("link", snapshot_link(spark, base)),
+        ("link", _snapshot_link_rows(spark, base)),
     ]
     parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("stage"), "n_rows", F.lit(len(df.columns)).alias("n_columns")) for name, df in stages]
     out = parts[0]
@@ -322,3 +337,30 @@ def board_absent_defaults(spark: SparkSession, base: str) -> DataFrame:
     return pages.board_page_markets(land.pages, land.used).select(
         "crawl_id", "page_no", "event_pos", "market_pos", "title", "event_ticker", "category", "volume"
     )
+
+
+# ---------------------------------------------------------------- nightly run
+
+
+def _nightly_inputs(spark: SparkSession, base: str) -> nightly.NightlyInputs:
+    lp, bp = _read(spark, base, T.LISTING_PAGES, T.BOARD_PAGES)
+    return nightly.NightlyInputs(lp, bp)
+
+
+def nightly_snapshot(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Ingest each venue's newest complete crawl, link by stored vectors and save the three tables."""
+    lv, mv = _read(spark, base, T.LISTING_VECTORS, T.MARKET_VECTORS)
+
+    def linker(active, opened):
+        return link.link_by_vectors(active, opened, lv, mv, order=nightly.FEED_ORDER)
+
+    return nightly.run_nightly(spark, _nightly_inputs(spark, base), linker, out or scratch_dir(spark, "nightly_snapshot"))
+
+
+def nightly_snapshot_hashed(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The nightly run with both sides encoded by the hashing encoder instead of stored vectors."""
+
+    def linker(active, opened):
+        return link.link_hashed(active, opened, order=nightly.FEED_ORDER)
+
+    return nightly.run_nightly(spark, _nightly_inputs(spark, base), linker, out or scratch_dir(spark, "nightly_snapshot_hashed"))

@@ -113,12 +113,16 @@ def link_rows(query_rows: DataFrame, winners: DataFrame, open_rows: DataFrame, p
     return expanded.select(*LINK_COLUMNS)
 
 
-def snapshot_link(listing_events, board_events, listing_vectors, market_vectors, **options) -> DataFrame:
-    active = board_active_markets(board_events)
-    opened = open_events(listing_events)
+def link_by_vectors(active: DataFrame, opened: DataFrame, listing_vectors: DataFrame, market_vectors: DataFrame,
+                    order: tuple[str, ...] = ("feed_pos", "market_pos"), **options) -> DataFrame:
+    """The link table from stored vectors; ``order`` names the active rows' feed-order columns."""
     winners = nearest_events(query_vectors(active, market_vectors), candidate_vectors(opened, listing_vectors), **options)
     rows = active.select(F.col("event_ticker2").alias("ticker"), "title")
-    return link_rows(rows, winners, opened, first_price_per_title(active), "ticker")
+    return link_rows(rows, winners, opened, first_price_per_title(active, order), "ticker")
+
+
+def snapshot_link(listing_events, board_events, listing_vectors, market_vectors, **options) -> DataFrame:
+    return link_by_vectors(board_active_markets(board_events), open_events(listing_events), listing_vectors, market_vectors, **options)
 
 
 def link_by_id(active: DataFrame, winners: DataFrame, open_rows: DataFrame) -> DataFrame:
@@ -174,10 +178,11 @@ def nearest_listing_event_hashed(listing_events, board_events, **options) -> Dat
     return rows.join(winners, "text").select("feed_pos", "market_pos", "event_ticker2", "winner_id", "score")
 
 
-def link_hashed(active: DataFrame, opened: DataFrame, **options) -> DataFrame:
+def link_hashed(active: DataFrame, opened: DataFrame, order: tuple[str, ...] = ("feed_pos", "market_pos"), **options) -> DataFrame:
+    """The link table with both sides encoded by the hashing encoder; ``order`` is feed order."""
     winners = hashed_nearest_by_text(active, opened, **options)
     rows = active.select(match_text("title", "rules_primary").alias("text"), "title")
-    return link_rows(rows, winners, opened, first_price_per_title(active), "text")
+    return link_rows(rows, winners, opened, first_price_per_title(active, order), "text")
 
 
 def snapshot_link_hashed(listing_events, board_events, **options) -> DataFrame:
