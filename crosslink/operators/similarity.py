@@ -195,11 +195,11 @@ def _nearest_blocked(q, c, tie_names, exclude_same_key, block_rows, query_key) -
     q_rep = q.select(
         "_key", "_vec",
         F.pmod(F.xxhash64("_key"), F.lit(a_blocks)).alias("_qa"),
-        F.explode(F.sequence(F.lit(0), F.lit(b_blocks - 1))).cast("long").alias("_cb"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(b_blocks - 1).cast("long"))).alias("_cb"),
     )
     c_rep = c.select(
         "_key", "_vec", *tie_names,
-        F.explode(F.sequence(F.lit(0), F.lit(a_blocks - 1))).cast("long").alias("_qa"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(a_blocks - 1).cast("long"))).alias("_qa"),
         F.pmod(F.xxhash64("_key", "_vec"), F.lit(b_blocks)).alias("_cb"),
     )
     tie_schema = c.select(*tie_names).schema
