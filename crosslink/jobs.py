@@ -13,7 +13,7 @@ from crosslink import tables as T
 from crosslink.functions.text import match_text
 from crosslink.operators.encoders import hashed_text_vectors as _hashed_text_vectors
 from crosslink.operators.vectors import audit_vectors
-from crosslink.plans import board, link, listing, nightly, reports
+from crosslink.plans import board, crawls, link, listing, nightly, reports
 from crosslink.session import scratch_dir
 from crosslink.sources import pages
 from crosslink.sources.snapshots import write_snapshot
@@ -364,3 +364,68 @@ def nightly_snapshot_hashed(spark: SparkSession, base: str, out: str | None = No
         return link.link_hashed(active, opened, order=nightly.FEED_ORDER)
 
     return nightly.run_nightly(spark, _nightly_inputs(spark, base), linker, out or scratch_dir(spark, "nightly_snapshot_hashed"))
+
+
+# ---------------------------------------------------------------- crawl history
+
+
+def _upsert_by_crawl(spark: SparkSession, per_crawl: DataFrame, key: str, fields: list[str], folder: str) -> DataFrame:
+    """Merge each crawl's per-key rows into a stored state table, one crawl at a time.
+
+    The per-crawl rows are staged once, partitioned by crawl, so each merge reads only its
+    crawl. Every merge writes a new version of the state table (cutting the lineage); the
+    last version is returned. The loop runs over crawl ids, a handful of values per month.
+    """
+    staged = f"{folder}/by_crawl"
+    crawls.as_state(per_crawl, key).withColumn("crawl_id", F.col("last_order.crawl_id")).write.mode(
+        "overwrite"
+    ).partitionBy("crawl_id").parquet(staged)
+    stage = spark.read.parquet(staged)
+    crawl_ids = sorted(r["crawl_id"] for r in stage.select("crawl_id").distinct().collect())
+    state = crawls.empty_state(per_crawl, key)
+    for version, crawl_id in enumerate(crawl_ids):
+        batch = stage.where(F.col("crawl_id") == crawl_id).drop("crawl_id")
+        path = f"{folder}/state/v{version:05d}"
+        crawls.merge_states(state, batch, key).write.mode("overwrite").parquet(path)
+        state = spark.read.parquet(path)
+    return crawls.state_table(state, key, fields)
+
+
+def board_state_upsert(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Current state of every board market ticker, merged crawl by crawl into a stored table."""
+    land = _landings(spark, base, pages.BOARD)
+    per_crawl = crawls.crawl_states(crawls.board_rows(land), "ticker", crawls.BOARD_STATE_FIELDS, crawls.BOARD_FEED)
+    return _upsert_by_crawl(spark, per_crawl, "ticker", crawls.BOARD_STATE_FIELDS, out or scratch_dir(spark, "board_state"))
+
+
+def listing_state_upsert(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Current state of every listing event id, merged crawl by crawl into a stored table."""
+    land = _landings(spark, base, pages.LISTING)
+    per_crawl = crawls.crawl_states(crawls.listing_rows(land), "id", crawls.LISTING_STATE_FIELDS, crawls.LISTING_FEED)
+    return _upsert_by_crawl(spark, per_crawl, "id", crawls.LISTING_STATE_FIELDS, out or scratch_dir(spark, "listing_state"))
+
+
+def board_crawl_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Markets added, removed, re-statused or re-priced between consecutive complete board crawls."""
+    land = _landings(spark, base, pages.BOARD)
+    states = crawls.crawl_states(crawls.board_rows(land), "ticker", crawls.BOARD_STATE_FIELDS, crawls.BOARD_FEED)
+    return crawls.board_changes(states, crawls.complete_crawl_pairs(land))
+
+
+def listing_crawl_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Events added, removed, closed or changed between consecutive complete listing crawls."""
+    land = _landings(spark, base, pages.LISTING)
+    states = crawls.crawl_states(crawls.listing_rows(land), "id", crawls.LISTING_STATE_FIELDS, crawls.LISTING_FEED)
+    return crawls.listing_changes(states, crawls.complete_crawl_pairs(land))
+
+
+def duplicate_landings(spark: SparkSession, base: str) -> DataFrame:
+    """Pages landed well more than once: count, time span and whether the copies agree."""
+    listing_dupes = crawls.duplicate_landings(_landings(spark, base, pages.LISTING), ("ok", "empty"))
+    board_dupes = crawls.duplicate_landings(_landings(spark, base, pages.BOARD), ("ok",))
+    return listing_dupes.unionByName(board_dupes)
+
+
+def listing_drift_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Listing events served more than once within a crawl (offset drift) and whether copies differ."""
+    return crawls.drift_repeats(_landings(spark, base, pages.LISTING))

@@ -209,11 +209,12 @@ LISTING_INGEST_COLUMNS = [
 ]
 
 
-def listing_page_events(pages: DataFrame, used: DataFrame) -> DataFrame:
-    """Open events of the used listing pages, one row per array element, repeats kept.
+def listing_page_events(pages: DataFrame, used: DataFrame, open_only: bool = True) -> DataFrame:
+    """Events of the used listing pages, one row per array element, repeats kept.
 
-    Elements that are objects with ``closed`` exactly false are kept. Besides the slim
-    ingest columns the rows carry ``slug`` and the typed ``markets`` list for linking.
+    With ``open_only`` only elements that are objects with ``closed`` exactly false are
+    kept. Besides the slim ingest columns the rows carry ``slug``, the typed ``markets``
+    list for linking and ``_e``, the element itself as VARIANT.
     """
     bodies = _used_bodies(pages, used)
     exploded = bodies.select(
@@ -221,7 +222,7 @@ def listing_page_events(pages: DataFrame, used: DataFrame) -> DataFrame:
         F.posexplode(F.try_variant_get("_j", "$", "array<variant>")).alias("event_pos", "e"),
     )
     closed = field(F.col("e"), "closed")
-    kept = exploded.where((kind(closed) == "boolean") & ~as_bool(closed))
+    kept = exploded.where((kind(closed) == "boolean") & ~as_bool(closed)) if open_only else exploded
     e = F.col("e")
     return kept.select(
         "crawl_id", "page_no", F.col("event_pos").cast("int").alias("event_pos"),
@@ -238,6 +239,7 @@ def listing_page_events(pages: DataFrame, used: DataFrame) -> DataFrame:
         as_text(field(e, "category")).alias("category"),
         as_json_text(field(e, "tags")).alias("tags"),
         _listing_markets(field(e, "markets")).alias("markets"),
+        e.alias("_e"),
     )
 
 

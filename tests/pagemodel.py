@@ -129,6 +129,7 @@ def board_markets(audit: pd.DataFrame, prog: pd.DataFrame) -> list[dict]:
                         crawl_id=p.crawl_id, page_no=page_no, event_pos=epos, market_pos=mpos,
                         title=e.get("title", ""), event_ticker=e.get("event_ticker", ""),
                         category=e.get("category", ""), volume=vol, status=m.get("status"), ticker=m.get("ticker"),
+                        prices=tuple(m.get(k) for k in ("yes_bid_dollars", "yes_ask_dollars", "no_bid_dollars", "no_ask_dollars")),
                     ))
     return rows
 
@@ -144,3 +145,50 @@ def _num(v):
         except ValueError:
             return None
     return None
+
+
+def crawl_starts(pages: pd.DataFrame) -> dict:
+    return pages.groupby("crawl_id").fetched_at.min().to_dict()
+
+
+def board_state(pages: pd.DataFrame) -> dict:
+    audit = board_audit(pages)
+    rows = board_markets(audit, progress(audit, "board"))
+    starts = crawl_starts(pages)
+    best, first, crawls = {}, {}, {}
+    for r in rows:
+        t = r["ticker"]
+        if t is None:
+            continue
+        order = (starts[r["crawl_id"]], r["crawl_id"], r["page_no"], r["event_pos"], r["market_pos"])
+        if t not in best or order > best[t][0]:
+            best[t] = (order, r)
+        corder = (starts[r["crawl_id"]], r["crawl_id"])
+        first[t] = min(first.get(t, corder), corder)
+        crawls.setdefault(t, set()).add(r["crawl_id"])
+    return {t: (b[1]["status"], b[1]["volume"], first[t][1], b[0][1], len(crawls[t])) for t, b in best.items()}
+
+
+def board_changes(pages: pd.DataFrame) -> set:
+    audit = board_audit(pages)
+    prog = progress(audit, "board")
+    rows = board_markets(audit, prog)
+    starts = crawl_starts(pages)
+    done = sorted((starts[c], c) for c in prog[prog.complete].crawl_id)
+    state = {}
+    for r in sorted(rows, key=lambda r: (r["page_no"], r["event_pos"], r["market_pos"])):
+        if r["ticker"] is not None:
+            state.setdefault(r["crawl_id"], {})[r["ticker"]] = r
+    out = set()
+    for (_, prev), (_, cur) in zip(done, done[1:]):
+        a, b = state.get(prev, {}), state.get(cur, {})
+        for t in set(a) | set(b):
+            if t not in a:
+                out.add((cur, prev, t, "added"))
+            elif t not in b:
+                out.add((cur, prev, t, "removed"))
+            elif a[t]["status"] != b[t]["status"]:
+                out.add((cur, prev, t, "status_changed"))
+            elif a[t]["prices"] != b[t]["prices"]:
+                out.add((cur, prev, t, "price_changed"))
+    return out
