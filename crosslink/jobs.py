@@ -13,10 +13,10 @@ from crosslink import tables as T
 from crosslink.functions.text import match_text
 from crosslink.operators.encoders import hashed_text_vectors as _hashed_text_vectors
 from crosslink.operators.vectors import audit_vectors
-from crosslink.plans import board, crawls, link, listing, nightly, reports
+from crosslink.plans import board, crawls, history, link, listing, nightly, reports
 from crosslink.session import scratch_dir
 from crosslink.sources import pages
-from crosslink.sources.snapshots import write_snapshot
+from crosslink.sources.snapshots import read_snapshot_json, write_json_lines, write_snapshot
 
 
 def _read(spark, base, *names):
@@ -429,3 +429,56 @@ def duplicate_landings(spark: SparkSession, base: str) -> DataFrame:
 def listing_drift_repeats(spark: SparkSession, base: str) -> DataFrame:
     """Listing events served more than once within a crawl (offset drift) and whether copies differ."""
     return crawls.drift_repeats(_landings(spark, base, pages.LISTING))
+
+
+# ---------------------------------------------------------------- served schema, snapshots on disk
+
+
+def listing_key_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Which top-level keys the listing feed's events carry, how often null, and their JSON types."""
+    land = _landings(spark, base, pages.LISTING)
+    return pages.key_profile(pages.listing_page_events(land.pages, land.used, open_only=False))
+
+
+def listing_records_infer(spark: SparkSession, base: str) -> DataFrame:
+    """The listing feed's events as a table whose columns are the union of all served keys."""
+    land = _landings(spark, base, pages.LISTING)
+    return pages.infer_records(pages.listing_page_events(land.pages, land.used, open_only=False))
+
+
+def listing_snapshot_write(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Save the open listing events (slim) as Parquet (tags as JSON text) and as JSON lines.
+
+    Both copies replace any earlier ones; the Parquet copy is returned, ``tags`` as ``tags_json``.
+    """
+    (events,) = _read(spark, base, T.LISTING_EVENTS)
+    folder = out or scratch_dir(spark, "listing_snapshot")
+    info = write_snapshot(listing.open_slim(events), folder, "listing_events")
+    return spark.read.parquet(info["parquet"]).withColumnRenamed("tags", "tags_json")
+
+
+def snapshot_reload(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the link table as JSON lines (ISO times to the millisecond) and load it back typed."""
+    folder = out or scratch_dir(spark, "snapshot_reload")
+    path = f"{folder}/links.json"
+    write_json_lines(_snapshot_link_rows(spark, base), path)
+    return read_snapshot_json(spark, path, link.LINK_SCHEMA)
+
+
+def winner_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Board markets whose winning listing event changed between consecutive complete listing crawls."""
+    be, mv, lv = _read(spark, base, T.BOARD_EVENTS, T.MARKET_VECTORS, T.LISTING_VECTORS)
+    land = _landings(spark, base, pages.LISTING)
+    queries = link.query_vectors(board.board_active_markets(be), mv)
+    winners = history.winners_per_listing_crawl(spark, land, queries, lv)
+    return history.winner_changes(land, winners)
+
+
+def link_backfill(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Link every complete board crawl to the newest complete listing crawl started no later.
+
+    The history is written partitioned by board crawl below ``out``; a rerun resumes with
+    the board crawls not yet written.
+    """
+    lp, bp, lv, mv = _read(spark, base, T.LISTING_PAGES, T.BOARD_PAGES, T.LISTING_VECTORS, T.MARKET_VECTORS)
+    return history.link_backfill(spark, lp, bp, lv, mv, out or scratch_dir(spark, "link_backfill"))

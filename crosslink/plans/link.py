@@ -33,6 +33,14 @@ LINK_COLUMNS = [
     "kalshi_yes_bid_dollars", "kalshi_yes_ask_dollars", "kalshi_no_bid_dollars", "kalshi_no_ask_dollars",
 ]
 POLY_COLUMNS = LINK_COLUMNS[2:10]
+# Declared types of the link table, in column order.
+LINK_SCHEMA = (
+    "kalshi_title string, matched_polymarket string, poly_endDate string, poly_question string, "
+    "poly_outcomePrices string, poly_lastTradePrice double, poly_bestBid double, poly_bestAsk double, "
+    "poly_volume string, poly_market_id string, kalshi_category string, kalshi_market_id string, "
+    "kalshi_expiration_time timestamp, kalshi_yes_bid_dollars string, kalshi_yes_ask_dollars string, "
+    "kalshi_no_bid_dollars string, kalshi_no_ask_dollars string"
+)
 
 
 def candidate_vectors(open_rows: DataFrame, listing_vectors: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC rendering of timestamps, adaptive execution
 # (runtime broadcast decisions, skew-join splitting, partition coalescing).
@@ -43,3 +43,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it as a reliable checkpoint below the checkpoint folder.
+
+    The rows are persisted while the checkpoint is written so the plan runs a single time;
+    the returned DataFrame reads the checkpoint files and carries no lineage. Meant for
+    small, much-reused intermediate tables.
+    """
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

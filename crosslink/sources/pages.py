@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from crosslink.functions.jsonvals import as_bigint, as_bool, as_double, as_json_text, as_scalar_text, as_text, field, kind
 from crosslink.functions.time import parse_instant
+from crosslink.session import durable
 
 LISTING = "listing"
 BOARD = "board"
@@ -312,10 +313,18 @@ class Landings:
     """Audit, crawl progress and used pages of one venue's landed pages."""
 
     def __init__(self, pages: DataFrame, venue: str):
+        """Audit and crawl progress are computed once and checkpointed.
+
+        Both are small (one row per landing, one per crawl, no bodies) and every later
+        step reads them several times; checkpointing keeps bodies from being parsed again
+        for each use and cuts the lineage, so a lost executor does not force the whole
+        audit to be recomputed.
+        """
         self.pages = pages
         self.venue = venue
-        self.audit = audit_listing_pages(pages) if venue == LISTING else audit_board_pages(pages)
-        self.progress = crawl_progress(self.audit, venue)
+        audit = audit_listing_pages(pages) if venue == LISTING else audit_board_pages(pages)
+        self.audit = durable(audit)
+        self.progress = durable(crawl_progress(self.audit, venue))
         self.used = used_landings(self.audit, self.progress)
 
     def latest_complete(self) -> DataFrame:
@@ -342,3 +351,35 @@ def latest_complete_crawls(listing: Landings, board: Landings) -> DataFrame:
         )
         parts.append(pick.join(started, "crawl_id").select("venue", "crawl_id", "started_at", "pages_used", "events"))
     return parts[0].unionByName(parts[1])
+
+
+# ---------------------------------------------------------------- schema of the served events
+
+
+def key_profile(events: DataFrame) -> DataFrame:
+    """Per top-level key of the event objects: how many hold it, how many hold null, and its JSON types.
+
+    ``events`` carries each served element as VARIANT in ``_e``; non-objects hold no keys.
+    """
+    entries = events.select(F.explode(F.try_variant_get("_e", "$", "map<string,variant>")).alias("key_name", "v"))
+    k = kind(F.col("v"))
+    return entries.groupBy("key_name").agg(
+        F.count(F.lit(1)).alias("events_with_key"),
+        F.count(F.when(k == "null", 1)).alias("events_null"),
+        F.array_sort(F.collect_set(F.when(k != "null", k))).alias("json_types"),
+    )
+
+
+def infer_records(events: DataFrame) -> DataFrame:
+    """A table from event objects whose keys differ: the union of keys as columns, null where absent.
+
+    The merged schema is found with one distributed aggregate (``schema_of_variant_agg``);
+    only the schema string reaches the driver. Each value is then read with that schema.
+    """
+    objects = events.where(F.try_variant_get("_e", "$", "map<string,variant>").isNotNull())
+    schema = objects.agg(F.schema_of_variant_agg("_e").alias("s")).first()["s"]
+    if not schema or not schema.startswith("OBJECT<"):
+        return objects.select("crawl_id", "page_no", "event_pos")
+    ddl = schema.replace("OBJECT<", "STRUCT<")
+    typed = objects.select("crawl_id", "page_no", "event_pos", F.try_variant_get("_e", "$", ddl).alias("r"))
+    return typed.select("crawl_id", "page_no", "event_pos", "r.*")
