@@ -17,6 +17,8 @@ from crosslink.plans import board, crawls, history, link, listing, nightly, repo
 from crosslink.session import scratch_dir
 from crosslink.sources import pages
 from crosslink.sources.snapshots import read_snapshot_json, write_json_lines, write_snapshot
+from crosslink.streaming import landings as landing_streams
+from crosslink.streaming import stores
 
 
 def _read(spark, base, *names):
@@ -482,3 +484,42 @@ def link_backfill(spark: SparkSession, base: str, out: str | None = None) -> Dat
     """
     lp, bp, lv, mv = _read(spark, base, T.LISTING_PAGES, T.BOARD_PAGES, T.LISTING_VECTORS, T.MARKET_VECTORS)
     return history.link_backfill(spark, lp, bp, lv, mv, out or scratch_dir(spark, "link_backfill"))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def streaming_board_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Active markets of every board crawl, maintained from a stream of landings."""
+    return landing_streams.board_ingest_stream(spark, base, out or scratch_dir(spark, "board_ingest_stream"))
+
+
+def resumable_listing_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Open events of every listing crawl, ingested incrementally; rerun with the same ``out`` to resume."""
+    return landing_streams.listing_ingest_stream(spark, base, out or scratch_dir(spark, "listing_ingest_stream"))
+
+
+def streaming_crawl_health(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Crawl health of both venues, updated as their landings stream in."""
+    return landing_streams.crawl_health_stream(spark, base, out or scratch_dir(spark, "crawl_health_stream"))
+
+
+def streaming_board_state(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Board current-state table (one row per ticker) kept up to date from streamed landings."""
+    return landing_streams.state_stream(spark, base, pages.BOARD, out or scratch_dir(spark, "board_state_stream"))
+
+
+def streaming_listing_state(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Listing current-state table (one row per event id) kept up to date from streamed landings."""
+    return landing_streams.state_stream(spark, base, pages.LISTING, out or scratch_dir(spark, "listing_state_stream"))
+
+
+def streaming_vector_upsert(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The usable-vector store per market ticker, merged as vectors stream in."""
+    return stores.vector_store_stream(spark, base, out or scratch_dir(spark, "vector_store_stream"))
+
+
+def streaming_snapshot_link(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Board events arriving as a stream, linked against the static listing snapshot."""
+    le, lv, mv = _read(spark, base, T.LISTING_EVENTS, T.LISTING_VECTORS, T.MARKET_VECTORS)
+    return stores.link_stream(spark, base, le, lv, mv, out or scratch_dir(spark, "link_stream"))
