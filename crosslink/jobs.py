@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from crosslink import tables as T
 from crosslink.functions.text import match_text
+from crosslink.functions.order import feed_order_columns
+from crosslink.operators.approximate import approx_nearest
 from crosslink.operators.encoders import hashed_text_vectors as _hashed_text_vectors
 from crosslink.operators.vectors import audit_vectors
 from crosslink.plans import board, crawls, history, link, listing, nightly, reports
@@ -523,3 +525,12 @@ def streaming_snapshot_link(spark: SparkSession, base: str, out: str | None = No
     """Board events arriving as a stream, linked against the static listing snapshot."""
     le, lv, mv = _read(spark, base, T.LISTING_EVENTS, T.LISTING_VECTORS, T.MARKET_VECTORS)
     return stores.link_stream(spark, base, le, lv, mv, out or scratch_dir(spark, "link_stream"))
+
+
+def approx_nearest_listing_event(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate top-1 join (inverted lists, exact re-scoring) for catalogues too large for the exact one."""
+    le, be, lv, mv = _read(spark, base, T.LISTING_EVENTS, T.BOARD_EVENTS, T.LISTING_VECTORS, T.MARKET_VECTORS)
+    queries = link.query_vectors(board.board_active_markets(be), mv)
+    candidates = link.candidate_vectors(listing.open_events(le), lv)
+    found = approx_nearest(queries, candidates, query_key="ticker", candidate_key="id", tie_order=feed_order_columns("id"))
+    return found.select("ticker", F.col("winner").alias("winner_id"), "score")
