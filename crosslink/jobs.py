@@ -15,7 +15,7 @@ from crosslink.functions.order import feed_order_columns
 from crosslink.operators.approximate import approx_nearest
 from crosslink.operators.encoders import hashed_text_vectors as _hashed_text_vectors
 from crosslink.operators.vectors import audit_vectors
-from crosslink.plans import board, crawls, history, link, listing, nightly, reports
+from crosslink.plans import board, crawls, history, incremental, link, listing, nightly, reports
 from crosslink.session import scratch_dir
 from crosslink.sources import pages
 from crosslink.sources.snapshots import read_snapshot_json, write_json_lines, write_snapshot
@@ -534,3 +534,11 @@ def approx_nearest_listing_event(spark: SparkSession, base: str) -> DataFrame:
     candidates = link.candidate_vectors(listing.open_events(le), lv)
     found = approx_nearest(queries, candidates, query_key="ticker", candidate_key="id", tie_order=feed_order_columns("id"))
     return found.select("ticker", F.col("winner").alias("winner_id"), "score")
+
+
+def incremental_link(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Winners kept current as vectors arrive in daily batches; rerun with the same ``out`` to resume."""
+    le, be, lv, mv = _read(spark, base, T.LISTING_EVENTS, T.BOARD_EVENTS, T.LISTING_VECTORS, T.MARKET_VECTORS)
+    tickers = board.board_active_markets(be).select(F.col("event_ticker2").alias("ticker")).where(F.col("ticker").isNotNull())
+    ids = listing.open_events(le).select("id").where(F.col("id").isNotNull())
+    return incremental.run_incremental(spark, tickers, ids, lv, mv, out or scratch_dir(spark, "incremental_link"))
