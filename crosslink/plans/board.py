@@ -101,3 +101,11 @@ def event_dedup(events: DataFrame) -> DataFrame:
     return events.groupBy(*content).agg(
         F.min("feed_pos").alias("feed_pos"), F.count(F.lit(1)).alias("n_copies")
     ).select("feed_pos", "event_ticker", "n_copies")
+
+
+# Reference SQL (DuckDB) for collapsing copied board events, used to test event_dedup.
+EVENT_DEDUP_SQL = """
+SELECT min(feed_pos) AS feed_pos, event_ticker, count(*) AS n_copies
+FROM board_events
+GROUP BY event_ticker, series_ticker, title, sub_title, category, mutually_exclusive, markets
+"""

@@ -1,6 +1,6 @@
 """Linking active board markets to open listing events and the snapshot link table.
 
-The reference semantics of the link table are kept on purpose:
+The semantics of the link table are kept on purpose, as the published snapshots define them:
 
 * a market's winner is reduced to its title and joined back on that title, so every open
   listing event sharing the winner's exact title (nulls equal) and holding markets gives a

@@ -86,3 +86,11 @@ def event_versions(events: DataFrame) -> DataFrame:
         )
         .where(F.col("n_rows") > 1)
     )
+
+
+# Reference SQL (DuckDB) for the slim open-event table, used to test open_slim.
+OPEN_SLIM_SQL = """
+SELECT id, title, description, endDate, startDate, volume, liquidity, active, closed, category, tags
+FROM listing_events
+WHERE closed = false
+"""
