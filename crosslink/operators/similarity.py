@@ -154,20 +154,18 @@ def nearest(
     tie_names = [name for name in c.columns if name not in ("_key", "_vec")]
     out_schema = f"{query_key} string, winner string, score double"
 
+    stats = c.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("_vec")).alias("d")).first()
+    n_cand, dim = stats["n"], stats["d"] or 0
     if strategy == "auto":
-        stats = c.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("_vec")).alias("d")).first()
-        n_cand, dim = stats["n"], stats["d"] or 0
         strategy = "broadcast" if n_cand * max(dim, 1) * 8 <= broadcast_bytes else "blocked"
     if strategy == "broadcast":
-        return _nearest_broadcast(spark, q, c, tie_names, exclude_same_key, broadcast_bytes, query_key, out_schema)
+        return _nearest_broadcast(spark, q, c, tie_names, exclude_same_key, broadcast_bytes, query_key, out_schema, n_cand, dim)
     if strategy == "blocked":
-        return _nearest_blocked(q, c, tie_names, exclude_same_key, block_rows, query_key)
+        return _nearest_blocked(q, c, tie_names, exclude_same_key, block_rows, query_key, n_cand)
     raise ValueError(f"unknown strategy {strategy!r}")
 
 
-def _nearest_broadcast(spark, q, c, tie_names, exclude_same_key, budget, query_key, out_schema) -> DataFrame:
-    stats = c.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("_vec")).alias("d")).first()
-    n_cand, dim = stats["n"], stats["d"] or 0
+def _nearest_broadcast(spark, q, c, tie_names, exclude_same_key, budget, query_key, out_schema, n_cand, dim) -> DataFrame:
     if n_cand * max(dim, 1) * 8 > budget:
         raise ValueError(f"candidate matrix of {n_cand} x {dim} exceeds the broadcast budget of {budget} bytes")
     table = c.toArrow()
@@ -188,10 +186,10 @@ def _nearest_broadcast(spark, q, c, tie_names, exclude_same_key, budget, query_k
     return q.mapInArrow(score_batches, out_schema)
 
 
-def _nearest_blocked(q, c, tie_names, exclude_same_key, block_rows, query_key) -> DataFrame:
-    counts = q.agg(F.count(F.lit(1)).alias("n")).first()["n"], c.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    a_blocks = max(1, math.ceil(counts[0] / block_rows))
-    b_blocks = max(1, math.ceil(counts[1] / block_rows))
+def _nearest_blocked(q, c, tie_names, exclude_same_key, block_rows, query_key, n_cand) -> DataFrame:
+    n_queries = q.agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    a_blocks = max(1, math.ceil(n_queries / block_rows))
+    b_blocks = max(1, math.ceil(n_cand / block_rows))
     q_rep = q.select(
         "_key", "_vec",
         F.pmod(F.xxhash64("_key"), F.lit(a_blocks)).alias("_qa"),
