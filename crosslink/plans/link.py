@@ -25,6 +25,7 @@ from crosslink.operators.similarity import nearest
 from crosslink.operators.vectors import usable_vectors
 from crosslink.plans.board import PRICE_FIELDS, board_active_markets, first_price_per_title
 from crosslink.plans.listing import FIRST_MARKET_FIELDS, open_events
+from crosslink.session import durable
 
 LINK_COLUMNS = [
     "kalshi_title", "matched_polymarket", "poly_endDate", "poly_question", "poly_outcomePrices",
@@ -56,12 +57,17 @@ def query_vectors(active: DataFrame, market_vectors: DataFrame) -> DataFrame:
 
 
 def nearest_events(queries: DataFrame, candidates: DataFrame, **options) -> DataFrame:
-    """Winner per ticker: (ticker, winner_id, score); equal scores go to the id first in feed order."""
+    """Winner per ticker: (ticker, winner_id, score); equal scores go to the id first in feed order.
+
+    The scoring is the costly step and the winners are read several times downstream (the
+    link joins them by ticker and by title), so they are checkpointed once: one small row
+    per market, and the similarity work is never repeated.
+    """
     found = nearest(
         queries, candidates, query_key="ticker", candidate_key="id",
         tie_order=feed_order_columns("id"), **options,
     )
-    return found.select("ticker", F.col("winner").alias("winner_id"), "score")
+    return durable(found.select("ticker", F.col("winner").alias("winner_id"), "score"))
 
 
 def nearest_listing_event(listing_events, board_events, listing_vectors, market_vectors, **options) -> DataFrame:
@@ -176,7 +182,7 @@ def hashed_nearest_by_text(active: DataFrame, opened: DataFrame, **options) -> D
     c_text = opened.select("id", match_text("title", "description").alias("text")).where(F.col("id").isNotNull()).distinct()
     cands = c_text.select("id", hashed_counts("text").alias("v"))
     found = nearest(queries, cands, query_key="text", candidate_key="id", tie_order=feed_order_columns("id"), **options)
-    return found.select("text", F.col("winner").alias("winner_id"), "score")
+    return durable(found.select("text", F.col("winner").alias("winner_id"), "score"))
 
 
 def nearest_listing_event_hashed(listing_events, board_events, **options) -> DataFrame:
