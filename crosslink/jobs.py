@@ -6,6 +6,8 @@ it needs from ``base`` and returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from crosslink.functions.text import match_text
 from crosslink.functions.order import feed_order_columns
 from crosslink.operators.approximate import approx_nearest
 from crosslink.operators.encoders import hashed_text_vectors as _hashed_text_vectors
-from crosslink.operators.vectors import audit_vectors
+from crosslink.operators.vectors import CHECK_FAILURES, audit_vectors, usable_vectors
 from crosslink.plans import board, crawls, history, incremental, link, listing, nightly, reports
 from crosslink.session import scratch_dir
 from crosslink.sources import pages
@@ -23,6 +25,9 @@ from crosslink.streaming import landings as landing_streams
 from crosslink.streaming import stores
 
 
+log = logging.getLogger(__name__)
+
+
 def _read(spark, base, *names):
     return [T.load(spark, base, n) for n in names]
 
@@ -35,9 +40,12 @@ def board_market_flatten(spark: SparkSession, base: str) -> DataFrame:
     return board.flatten_markets(events)
 
 
-def board_active_markets(spark: SparkSession, base: str) -> DataFrame:
+def board_active_markets(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The active-market table of the board snapshot, saved as Parquet and JSON lines."""
     (events,) = _read(spark, base, T.BOARD_EVENTS)
-    return board.board_active_markets(events)
+    active = board.board_active_markets(events)
+    write_snapshot(active, out or scratch_dir(spark, "board_active_markets"), "board_markets")
+    return active
 
 
 def expiration_parse(spark: SparkSession, base: str) -> DataFrame:
@@ -63,9 +71,12 @@ def board_event_dedup(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- listing snapshot
 
 
-def listing_open_slim(spark: SparkSession, base: str) -> DataFrame:
+def listing_open_slim(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The open listing events with the slim columns, saved as Parquet (tags as JSON text) and JSON lines."""
     (events,) = _read(spark, base, T.LISTING_EVENTS)
-    return listing.open_slim(events)
+    slim = listing.open_slim(events)
+    write_snapshot(slim, out or scratch_dir(spark, "listing_open_slim"), "listing_events")
+    return slim
 
 
 def listing_first_market(spark: SparkSession, base: str) -> DataFrame:
@@ -96,9 +107,17 @@ def listing_event_versions(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- vectors and text
 
 
-def vector_audit(spark: SparkSession, base: str) -> DataFrame:
+def vector_audit(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """A verdict for every stored vector row; writes the usable vectors and quarantines failed rows."""
     lv, mv = _read(spark, base, T.LISTING_VECTORS, T.MARKET_VECTORS)
+    folder = out or scratch_dir(spark, "vector_audit")
+    usable = usable_vectors(lv, "id").select(F.lit("listing").alias("side"), F.col("id").alias("item_key"), "encoded_at", "model", "v")
+    usable = usable.unionByName(
+        usable_vectors(mv, "ticker").select(F.lit("market").alias("side"), F.col("ticker").alias("item_key"), "encoded_at", "model", "v")
+    )
+    usable.write.mode("overwrite").parquet(f"{folder}/usable_vectors")
     audit = audit_vectors(lv, "listing", "id").unionByName(audit_vectors(mv, "market", "ticker"))
+    audit.where(F.col("verdict").isin(*CHECK_FAILURES)).write.mode("overwrite").parquet(f"{folder}/quarantine")
     return audit.select("side", "item_key", "model", "encoded_at", "verdict")
 
 
@@ -246,19 +265,21 @@ def linked_event_groups(spark: SparkSession, base: str) -> DataFrame:
     return reports.event_groups(run.winners, run.candidates, run.opened)
 
 
-def table_stats(spark: SparkSession, base: str) -> DataFrame:
-    """Row and column counts of the three snapshot stages (one small row each)."""
+def table_stats(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the three snapshot stages and report (and log) each one's row and column counts."""
     le, be = _read(spark, base, T.LISTING_EVENTS, T.BOARD_EVENTS)
+    folder = out or scratch_dir(spark, "snapshot")
     stages = [
         ("listing_open", listing.open_slim(le)),
         ("board_active", board.board_active_markets(be)),
         ("link", _snapshot_link_rows(spark, base)),
     ]
-    parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("stage"), "n_rows", F.lit(len(df.columns)).alias("n_columns")) for name, df in stages]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    shapes = []
+    for name, df in stages:
+        saved = write_snapshot(df, folder, name)
+        log.info("snapshot table %s: %d rows x %d columns", name, saved["n_rows"], saved["n_columns"])
+        shapes.append((name, saved["n_rows"], saved["n_columns"]))
+    return spark.createDataFrame(shapes, "stage string, n_rows bigint, n_columns int")
 
 
 # ---------------------------------------------------------------- landed pages
