@@ -59,3 +59,16 @@ def normalized_title(title: Column | str) -> Column:
     """
     t = F.col(title) if isinstance(title, str) else title
     return _normalize_udf(t)
+
+
+# Reference SQL (DuckDB) for the match texts of both sides, used to test the match-text job.
+MATCH_TEXT_SQL = """
+WITH board_markets AS (SELECT title, unnest(markets) AS m FROM board_events)
+SELECT 'market' AS side, m.ticker AS item_key, coalesce(title, '') || ' ' || coalesce(m.rules_primary, '') AS text
+FROM board_markets
+WHERE m.status = 'active'
+UNION ALL
+SELECT 'listing' AS side, id AS item_key, coalesce(title, '') || ' ' || coalesce(description, '') AS text
+FROM listing_events
+WHERE closed = false
+"""

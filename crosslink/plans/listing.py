@@ -94,3 +94,14 @@ SELECT id, title, description, endDate, startDate, volume, liquidity, active, cl
 FROM listing_events
 WHERE closed = false
 """
+
+
+# Reference SQL (DuckDB) for the first-market table, used to test first_market.
+FIRST_MARKET_SQL = """
+SELECT id, title, endDate,
+       markets[1].id AS market_id, markets[1].question AS question, markets[1].outcomePrices AS outcomePrices,
+       markets[1].lastTradePrice AS lastTradePrice, markets[1].bestBid AS bestBid, markets[1].bestAsk AS bestAsk,
+       markets[1].volume AS volume
+FROM listing_events
+WHERE closed = false AND len(markets) > 0
+"""

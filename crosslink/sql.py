@@ -6,10 +6,13 @@ beside the code they check.
 
 from __future__ import annotations
 
+from crosslink.functions.text import MATCH_TEXT_SQL
 from crosslink.plans.board import EVENT_DEDUP_SQL
-from crosslink.plans.listing import OPEN_SLIM_SQL
+from crosslink.plans.listing import FIRST_MARKET_SQL, OPEN_SLIM_SQL
 
 ORACLE_SQL: dict[str, str] = {
     "listing_open_slim": OPEN_SLIM_SQL,
     "board_event_dedup": EVENT_DEDUP_SQL,
+    "listing_first_market": FIRST_MARKET_SQL,
+    "match_text": MATCH_TEXT_SQL,
 }

@@ -8,6 +8,9 @@ import pytest
 from crosslink import jobs
 from crosslink.sql import ORACLE_SQL
 
+# Query names whose job function is named differently.
+JOB_FOR = {"match_text": jobs.match_texts}
+
 
 def _duck(folder: str, sql: str):
     con = duckdb.connect()
@@ -34,7 +37,8 @@ def _canon(v):
 def test_query_matches_reference_sql(spark, sf_medium, odd, name, which):
     folder = sf_medium if which == "sf0.01" else odd
     cols, expected = _duck(folder, ORACLE_SQL[name])
-    got = getattr(jobs, name)(spark, folder).select(*cols).collect()
+    job = JOB_FOR.get(name) or getattr(jobs, name)
+    got = job(spark, folder).select(*cols).collect()
     spark_rows = sorted(repr(tuple(_canon(x) for x in r)) for r in got)
     duck_rows = sorted(repr(tuple(_canon(x) for x in r)) for r in expected)
     assert spark_rows == duck_rows
