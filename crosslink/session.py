@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,16 +28,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs write durable intermediate tables and streaming checkpoints below it. It is
-    read from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint dir); a job
-    refuses to run without one rather than fall back to a machine-local folder.
+    read from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint dir). On a
+    cluster a job refuses to run without one rather than fall back to a machine-local
+    folder. A local-mode session runs on one machine, so there a fresh temporary folder
+    is taken and registered as the session's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="crosslink-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -52,6 +57,7 @@ def durable(df: DataFrame) -> DataFrame:
     the returned DataFrame reads the checkpoint files and carries no lineage. Meant for
     small, much-reused intermediate tables.
     """
+    checkpoint_root(df.sparkSession)
     df.persist()
     try:
         return df.checkpoint(eager=True)
