@@ -1,52 +1,39 @@
-"""Connected components by iterative min-label propagation on DataFrames."""
+"""Connected components of very large graphs, as DataFrame joins and aggregates."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosslink.session import checkpoint_root
+from crosslink.session import durable
 
 
-def _cut_lineage(df: DataFrame) -> DataFrame:
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 4, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node name (binary order) of its component.
 
-    ``nodes`` has a ``node`` column, ``edges`` has ``src`` and ``dst`` (undirected). Each
-    round sends every edge end the smaller label of the two and then jumps each label to
-    its label's label, so chains shrink geometrically. Lineage is cut with a reliable
-    checkpoint every few rounds. Isolated nodes keep their own name.
+    ``nodes`` has a ``node`` column, ``edges`` has ``src`` and ``dst`` (undirected). Each round
+    hangs every node's larger neighbours, then its smaller ones, on the smallest node it sees,
+    so long chains shrink geometrically, until a round changes nothing and every component is
+    a star around its smallest node. Only edges are kept between rounds, as a reliable
+    checkpoint. Isolated nodes keep their own name.
     """
-    undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    undirected = undirected.where(F.col("src") != F.col("dst")).distinct()
-    undirected = _cut_lineage(undirected)
-    labels = nodes.select("node", F.col("node").alias("group_id")).distinct()
-    for round_no in range(1, max_rounds + 1):
-        offers = undirected.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("group_id").alias("offer")
-        )
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        merged = labels.join(best, "node", "left").select(
-            "node", F.least("group_id", F.coalesce("offer", "group_id")).alias("group_id")
-        )
-        jumped = merged.alias("a").join(merged.alias("b"), F.col("a.group_id") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"), F.least(F.col("a.group_id"), F.coalesce(F.col("b.group_id"), F.col("a.group_id"))).alias("group_id")
-        )
-        if round_no % checkpoint_every == 0:
-            jumped = _cut_lineage(jumped)
-        else:
-            jumped = jumped.persist()
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "node")
-            .where(F.col("n.group_id") != F.col("o.group_id")).limit(1).count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+    stars = durable(
+        edges.where("src != dst").select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("root")).distinct()
+    )
+    before, now = None, _state(stars)
+    while now != before:
+        ends = stars.union(stars.select("root", "node")).toDF("at", "other")
+        least = ends.groupBy("at").agg(F.min("other").alias("least")).select("at", F.least("at", "least").alias("least"))
+        larger = ends.where("other > at").join(least, "at").select(F.col("other").alias("node"), F.col("least").alias("root")).distinct()
+        smallest = larger.groupBy("node").agg(F.min("root").alias("least"))
+        smaller = larger.join(smallest, "node").select(F.col("root").alias("node"), F.col("least").alias("root"))
+        stars = durable(smaller.union(smallest).where("node != root").distinct())
+        before, now = now, _state(stars)
+    return (
+        nodes.select("node").distinct().join(stars, "node", "left").select("node", F.coalesce("root", "node").alias("group_id"))
+    )
+
+
+def _state(edges: DataFrame) -> tuple:
+    """Equal for equal sets of edges."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root")), F.bit_xor(F.xxhash64("root", "node"))).first())

@@ -137,11 +137,11 @@ def title_links(active: DataFrame, opened: DataFrame, listing_ok: DataFrame, mar
     )
 
 
-def event_groups(winners: DataFrame, candidates: DataFrame, opened: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def event_groups(winners: DataFrame, candidates: DataFrame, opened: DataFrame) -> DataFrame:
     """Connected clusters of markets and events through winner links and shared titles.
 
     Events sharing a title are joined to that title's smallest node (a star), never as all
-    pairs, and components are found by iterative min-label propagation.
+    pairs, and components are found by joins that hang each on its smallest node.
     """
     qnodes = winners.select(F.concat(F.lit("B:"), "ticker").alias("node"))
     cnodes = candidates.select(F.concat(F.lit("L:"), "id").alias("node"))
@@ -152,6 +152,6 @@ def event_groups(winners: DataFrame, candidates: DataFrame, opened: DataFrame, c
     ).distinct()
     hubs = titled.groupBy("title").agg(F.min("node").alias("hub"))
     title_edges = titled.join(hubs, "title").where(F.col("node") != F.col("hub")).select(F.col("node").alias("src"), F.col("hub").alias("dst"))
-    labels = connected_components(nodes, win_edges.unionByName(title_edges), checkpoint_every=checkpoint_every)
+    labels = connected_components(nodes, win_edges.unionByName(title_edges))
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "group_id").select("node", "group_id", "group_size")
