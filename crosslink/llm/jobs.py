@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosslink.llm import pieces, simhash, token_counts
+from crosslink.llm import pieces, quality, simhash, token_counts
 from crosslink.tables import load
 
 TOKEN_LIMIT = 1024
@@ -40,3 +40,15 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Group near copies among all documents by fingerprints at most two bits apart."""
     found = simhash.near_duplicates(load(spark, base, "documents"), words=3, distance=2)
     return found.select("doc_id", simhash.as_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+def quality_verdicts(spark: SparkSession, base: str, policy: str = "prose-1") -> DataFrame:
+    """Measure every document once and judge it by the base rules and by the current policy."""
+    ledger = quality.quality_ledger(load(spark, base, "documents"))
+    base_failed = ~quality.passes(F.col("failed"), "base-1")
+    return ledger.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        base_failed.alias("base_failed"),
+        (~base_failed & quality.passes(F.col("failed"), policy)).alias("kept"),
+        "failed",
+    )
