@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosslink.llm import pieces, quality, simhash, token_counts
+from crosslink.llm import pieces, quality, secrets, simhash, token_counts
 from crosslink.tables import load
 
 TOKEN_LIMIT = 1024
@@ -52,3 +52,17 @@ def quality_verdicts(spark: SparkSession, base: str, policy: str = "prose-1") ->
         (~base_failed & quality.passes(F.col("failed"), policy)).alias("kept"),
         "failed",
     )
+
+
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Find credentials in every document; documents count as repositories and sources as their owners."""
+    found = secrets.scan_secrets(load(spark, base, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in secrets.ALWAYS],
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*secrets.ALWAYS))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: s["verdict"] == "live")).cast("long").alias("n_live"),
+    )
