@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosslink.llm import pieces, quality, secrets, simhash, token_counts
+from crosslink.llm import decontamination, language, licenses, pieces, quality, quotations, secrets, simhash, token_counts, toxicity
 from crosslink.tables import load
 
 TOKEN_LIMIT = 1024
@@ -66,3 +66,39 @@ def secret_spans(spark: SparkSession, base: str) -> DataFrame:
         listed(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda s: s["verdict"] == "live")).cast("long").alias("n_live"),
     )
+
+
+def license_notices(spark: SparkSession, base: str) -> DataFrame:
+    """Find the license notices that documents carry."""
+    return licenses.find_licenses(load(spark, base, "documents"), licenses.default_notices(spark))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Find passages of the benchmark in documents."""
+    return decontamination.find_leaks(load(spark, base, "documents"), load(spark, base, "benchmark"))
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Name every document's language; one fold in four is held out from learning."""
+    docs = load(spark, base, "documents")
+    profiles = language.fit_profiles(docs.where(_fold(4) != 2))
+    found = language.predict_languages(docs, profiles)
+    return found.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Score every document's toxicity; one fold in five is held out from learning."""
+    docs, labels = load(spark, base, "documents"), load(spark, base, "labels")
+    model = toxicity.fit_toxicity(docs.where(_fold(5) != 0), labels.where(_fold(5) != 0))
+    found = toxicity.score_toxicity(docs, model)
+    return found.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def reply_order(messages: DataFrame) -> DataFrame:
+    """Put conversations in reply order by what their messages quote."""
+    return quotations.link_replies(messages)

@@ -9,6 +9,8 @@ live. Live mixed strings become findings of their own, and every finding carries
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +52,11 @@ def _matches(text: Column, rank: int, kind: str, pattern: str, group: int, least
     return F.when(text.rlike(pattern), F.filter(found, lambda s: F.length(s["value"]) >= least)).otherwise(none)
 
 
+def may_have_secrets(text: Column) -> Column:
+    """Whether any pattern matches; a text without a match has no spans."""
+    return F.coalesce(reduce(Column.__or__, [text.rlike(pattern) for _, pattern, *_ in KINDS]), F.lit(False))
+
+
 def candidates(docs: DataFrame, text_col: str, *keep: Column) -> DataFrame:
     """The ``keep`` columns of each row and ``spans``, its candidates by start and then kind.
 
