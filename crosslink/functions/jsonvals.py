@@ -34,21 +34,26 @@ def as_bool(v: Column) -> Column:
     return F.when(kind(v) == "boolean", F.variant_get(v, "$", "boolean"))
 
 
+def text_number(text: Column) -> Column:
+    """Text that is a decimal number as double; other text, ``NaN`` and ``1d`` included, gives null."""
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"), text.try_cast("double"))
+
+
 def as_double(v: Column) -> Column:
     """A JSON number, or a string holding a number, as double; anything else null."""
     k = kind(v)
     return (
         F.when(k == "number", F.try_variant_get(v, "$", "double"))
-        .when(k == "string", F.variant_get(v, "$", "string").try_cast("double"))
+        .when(k == "string", text_number(F.variant_get(v, "$", "string")))
     )
 
 
 def as_bigint(v: Column) -> Column:
-    """A JSON integer, or a string holding an integer, as bigint; anything else null."""
+    """A JSON number without its fraction, or a string holding an integer, as bigint; anything else null."""
     k = kind(v)
     text = F.variant_get(v, "$", "string")
     return (
-        F.when(k == "number", F.when(F.schema_of_variant(v).isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL(1,0)") | F.schema_of_variant(v).rlike(r"^DECIMAL\(\d+,0\)$"), F.try_variant_get(v, "$", "bigint")))
+        F.when(k == "number", F.coalesce(F.try_variant_get(v, "$", "bigint"), F.try_variant_get(v, "$", "double").try_cast("bigint")))
         .when(k == "string", text.try_cast("bigint"))
     )
 

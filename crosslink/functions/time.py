@@ -6,9 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted instant text: date, 'T', time, optional 1-9 fraction digits, then Z or +HH:MM/-HH:MM.
-_INSTANT = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})$"
+_INSTANT = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})\z"
 # A bare calendar date means midnight UTC.
-_DATE = r"^\d{4}-\d{2}-\d{2}$"
+_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+_DAY = 86_400_000_000  # microseconds
 _PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -35,18 +36,21 @@ def parse_instant(col: Column | str) -> Column:
 def iso_millis_text(col: Column | str) -> Column:
     """Render a timestamp as UTC text ``yyyy-MM-ddTHH:mm:ss.SSSZ`` (fraction truncated)."""
     ts = F.col(col) if isinstance(col, str) else col
-    utc_wall = F.to_utc_timestamp(ts, F.current_timezone())
-    return F.date_format(utc_wall, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    millis = F.floor(F.pmod(F.unix_micros(ts), F.lit(_DAY)) / 1000)
+    clock = F.format_string(
+        "T%02d:%02d:%02d.%03dZ", F.floor(millis / 3_600_000), F.floor(millis / 60_000) % 60, F.floor(millis / 1000) % 60, millis % 1000
+    )
+    return F.concat(utc_date(ts).cast("string"), F.when(ts.isNotNull(), clock))
 
 
 def utc_date(col: Column | str) -> Column:
     """The UTC calendar date of a timestamp, independent of the session time zone."""
     ts = F.col(col) if isinstance(col, str) else col
-    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(ts) / _DAY).cast("int"))
 
 
 # Date or date-time text for end dates: optional time part, optional fraction, optional zone.
-_LOOSE = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2})?)(?:\.(\d{1,9}))?)?(Z|[+-]\d{2}:?\d{2})?$"
+_LOOSE = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2})?)(?:\.(\d{1,9}))?)?(Z|[+-]\d{2}:?\d{2})?\z"
 
 
 def parse_loose_instant(col: Column | str) -> Column:

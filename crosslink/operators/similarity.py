@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 SCREEN_TOLERANCE = 1e-9
 # Default budget for a broadcast candidate matrix (float64 values).
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
-# Target rows per side of one blocked task.
-DEFAULT_BLOCK_ROWS = 4096
+# Bytes of vectors on each side of one blocked task.
+DEFAULT_BLOCK_BYTES = 64 * 1024 * 1024
 # Bytes of one query-tile x candidate score matrix held at a time.
 _TILE_BYTES = 64 * 1024 * 1024
 
@@ -53,11 +53,35 @@ def _row_dots(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", a, b)
 
 
+def _first_copies(matrix: np.ndarray, copies: int) -> np.ndarray:
+    """Positions of the first ``copies`` rows of each distinct vector, in order."""
+    rows = np.ascontiguousarray(matrix + 0.0).view(np.dtype((np.void, matrix.shape[1] * 8))).ravel()
+    rest, kept = np.arange(len(rows)), []
+    for _ in range(copies):
+        first = np.unique(rows[rest], return_index=True)[1]
+        kept.append(rest[first])
+        rest = np.delete(rest, first)
+    return np.sort(np.concatenate(kept))
+
+
+def _pair_dots(a: np.ndarray, rows: np.ndarray, b: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Dot products of chosen pairs, a bounded number at a time."""
+    step = max(1, _TILE_BYTES // (16 * max(1, a.shape[1])))
+    parts = [_row_dots(a[rows[i : i + step]], b[columns[i : i + step]]) for i in range(0, len(rows), step)]
+    return np.concatenate(parts) if parts else np.zeros(0)
+
+
 class _Candidates:
-    """Candidate side of the kernel, sorted into tie order once."""
+    """Candidate side of the kernel, sorted into tie order once.
+
+    Of equal vectors only the first in tie order can win, and the second for a query that may
+    not choose its own key; further copies are left out.
+    """
 
-    def __init__(self, keys: np.ndarray, matrix: np.ndarray, ties: pd.DataFrame):
+    def __init__(self, keys: np.ndarray, matrix: np.ndarray, ties: pd.DataFrame, copies: int = 1):
         order = np.lexsort([ties[c].to_numpy() for c in reversed(ties.columns)]) if len(ties.columns) else np.arange(len(keys))
+        if len(keys) and matrix.size:
+            order = order[_first_copies(matrix[order], copies)]
         self.keys = keys[order]
         self.matrix = np.ascontiguousarray(matrix[order]) if len(keys) else matrix
         self.ties = ties.iloc[order].reset_index(drop=True)
@@ -92,7 +116,7 @@ def _best(qkeys: np.ndarray, q: np.ndarray, cand: _Candidates, exclude_same_key:
         if len(near_r) == 0:
             continue
         qi = near_r + start
-        dots = _row_dots(q[qi], cand.matrix[near_c])
+        dots = _pair_dots(q, qi, cand.matrix, near_c)
         denom = qnorm[qi] * cand.norms[near_c]
         exact = np.where(denom > 0, dots / np.where(denom > 0, denom, 1.0), 0.0) + 0.0
         # Highest exact score first, then earliest candidate position (tie order).
@@ -136,7 +160,7 @@ def nearest(
     exclude_same_key: bool = False,
     strategy: str = "auto",
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Exact top-1 cosine join: one row (query_key, winner, score) per query with a candidate.
 
@@ -145,7 +169,8 @@ def nearest(
     (aliased ``_t0``, ``_t1``, ...) whose ascending order decides equal scores.
     ``exclude_same_key`` skips pairs whose keys are equal (self-similarity).
     ``strategy`` is 'broadcast', 'blocked' or 'auto' (broadcast when the candidate matrix
-    fits ``broadcast_bytes``).
+    fits ``broadcast_bytes``). ``block_rows`` bounds the rows on each side of a blocked task; by
+    default as many as hold 64 MB of vectors.
     """
     spark = queries.sparkSession
     tie_cols = list(tie_order)
@@ -161,7 +186,7 @@ def nearest(
     if strategy == "broadcast":
         return _nearest_broadcast(spark, q, c, tie_names, exclude_same_key, broadcast_bytes, query_key, out_schema, n_cand, dim)
     if strategy == "blocked":
-        return _nearest_blocked(q, c, tie_names, exclude_same_key, block_rows, query_key, n_cand)
+        return _nearest_blocked(q, c, tie_names, exclude_same_key, block_rows or max(1, DEFAULT_BLOCK_BYTES // (8 * max(dim, 1))), query_key, n_cand)
     raise ValueError(f"unknown strategy {strategy!r}")
 
 
@@ -172,11 +197,11 @@ def _nearest_broadcast(spark, q, c, tie_names, exclude_same_key, budget, query_k
     keys = np.asarray(table.column("_key").to_pylist(), dtype=object)
     matrix = _matrix(table.column("_vec"), table.num_rows)
     ties = pd.DataFrame({name: table.column(name).to_numpy(zero_copy_only=False) for name in tie_names})
-    shared = spark.sparkContext.broadcast((keys, matrix, ties))
+    cand = _Candidates(keys, matrix, ties, 2 if exclude_same_key else 1)
+    shared = spark.sparkContext.broadcast(cand)
 
     def score_batches(batches):
-        held_keys, held_matrix, held_ties = shared.value
-        cand = _Candidates(held_keys, held_matrix, held_ties)
+        cand = shared.value
         for batch in batches:
             qkeys = np.asarray(batch.column(0).to_pylist(), dtype=object)
             qm = _matrix(batch.column(1), batch.num_rows)
@@ -211,7 +236,7 @@ def _nearest_blocked(q, c, tie_names, exclude_same_key, block_rows, query_key, n
         ckeys = np.asarray(right.column("_key").to_pylist(), dtype=object)
         cm = _matrix(right.column("_vec"), right.num_rows)
         ties = pd.DataFrame({name: right.column(name).to_numpy(zero_copy_only=False) for name in tie_names})
-        cand = _Candidates(ckeys, cm, ties)
+        cand = _Candidates(ckeys, cm, ties, 2 if exclude_same_key else 1)
         pos, score = _best(qkeys, qm, cand, exclude_same_key)
         out = _result_table(qkeys, cand, pos, score, tie_names, True)
         return out.cast(pa.schema([("qkey", pa.string()), ("winner", pa.string()), ("score", pa.float64())] + [(f.name, _arrow_type(f.dataType)) for f in tie_schema.fields]))

@@ -54,7 +54,7 @@ def market_flatten(events: DataFrame) -> DataFrame:
         F.col("m.lastTradePrice").alias("lastTradePrice"),
         F.col("m.bestBid").alias("bestBid"),
         F.col("m.bestAsk").alias("bestAsk"),
-        F.col("m.volume").try_cast("double").alias("volume"),
+        J.text_number(F.col("m.volume")).alias("volume"),
     )
 
 

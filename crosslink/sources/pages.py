@@ -48,9 +48,11 @@ def _top_kind(body: Column) -> Column:
 
 def _parsed(pages: DataFrame) -> DataFrame:
     """Landings with the body parsed once (``_j``) and its top-level kind (``_k``)."""
-    return pages.select(
+    # As the only item of an array, a body with anything after its end is no valid JSON.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    return pages.withColumn("_w", wrapped).select(
         *LANDING_KEYS, "fetched_at", "http_status",
-        F.try_parse_json("body").alias("_j"),
+        F.when(F.variant_get("_w", "$[1]", "variant").isNull(), F.variant_get("_w", "$[0]", "variant")).alias("_j"),
         _top_kind(F.col("body")).alias("_k"),
     )
 

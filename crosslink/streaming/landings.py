@@ -37,13 +37,9 @@ PAGE_SCHEMA = {
 
 
 def table_stream(spark: SparkSession, base: str, table: str, schema: str) -> DataFrame:
-    """A file stream over ``<base>/<table>.parquet``: new files matching the name are picked up."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(base)
-    )
+    """A file stream over ``<base>/<table>.parquet``, a single file or a folder that files are added to."""
+    # Written as a pattern, since a plain path has to be a folder for a stream.
+    return spark.readStream.schema(schema).parquet(f"{base.rstrip('/')}/{table}.parque[t]")
 
 
 def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
