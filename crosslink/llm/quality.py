@@ -81,30 +81,38 @@ def measured(docs: DataFrame, text_col: str = "text") -> DataFrame:
     failed (bit i for rule i).
     """
     text = F.coalesce(docs[text_col], F.lit(""))
-    cut = docs.select(
-        F.struct(*[docs[name] for name in docs.columns]).alias("row"),
+    cut = F.struct(
         text.alias("text"),
         F.array_remove(F.split(text, r"[ \t-\r]+"), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]")).alias("lines"),
     )
-    starts = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(0), F.size("words") - WINDOW)).otherwise(F.array().cast("array<int>"))
-    hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(WINDOW)]))
-    kept = lambda pattern: F.length(F.regexp_replace("text", pattern, ""))
-    counts = cut.select("row", "text", "words", "lines", hashes.alias("hashes")).select(
-        "row",
-        F.struct(
-            F.size("words").cast("long").alias("n_words"),
-            F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-            kept(r"[^#*$%&|<>]+").cast("long").alias("n_symbols"),
-            kept(r"[^\p{Lu}]+").cast("long").alias("n_capitals"),
-            F.size(F.filter("words", lambda word, i: word == F.get("words", i + 1))).cast("long").alias("n_stutters"),
-            F.size("lines").cast("long").alias("n_lines"),
-            (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            _covered_words(F.col("hashes")).cast("long").alias("n_repeat_words"),
-        ).alias("ledger"),
-    )
-    bits = [F.when(rule.fails(F.col("ledger")), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, rule in enumerate(RULES)]
-    return counts.withColumn("ledger", F.col("ledger").withField("failed", sum(bits[1:], bits[0])))
+    # Each step's values are bound once. As columns of their own they could be computed again for
+    # every word, since a filter on the result is pushed below them.
+    ledger = _once(_once(cut, _measurements), _with_failures)
+    return docs.select(F.struct(*[docs[name] for name in docs.columns]).alias("row"), ledger.alias("ledger"))
+
+
+def _measurements(cut: Column) -> Column:
+    text, words, lines = cut["text"], cut["words"], cut["lines"]
+    starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW)).otherwise(F.array().cast("array<int>"))
+    hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)]))
+    kept = lambda pattern: F.length(F.regexp_replace(text, pattern, ""))
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": kept(r"[^#*$%&|<>]+"),
+        "n_capitals": kept(r"[^\p{Lu}]+"),
+        "n_stutters": F.size(F.filter(words, lambda word, i: word == F.get(words, i + 1))),
+        "n_lines": F.size(lines),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": _once(hashes, _covered_words),
+    }
+    return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
+
+
+def _with_failures(ledger: Column) -> Column:
+    bits = [F.when(rule.fails(ledger), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, rule in enumerate(RULES)]
+    return ledger.withField("failed", sum(bits[1:], bits[0]))
 
 
 def quality_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
