@@ -99,7 +99,9 @@ def fingerprint_links(distinct: DataFrame, distance: int = 2) -> DataFrame:
     )
     apart = F.bit_count(F.col("src").bitwiseXOR(F.col("dst")))
     pairs = shared.where((F.col("n") == 2) & (apart <= distance)).select("src", "dst")
-    crowded = indexed.join(shared.where("n > 2").select("variant"), "variant", "left_semi").select("fingerprint").distinct()
+    # Crowded variants grow in number with the corpus: their join is never planned as a broadcast.
+    full = shared.where("n > 2").select("variant").hint("merge")
+    crowded = durable(indexed.join(full, "variant", "left_semi").select("fingerprint").distinct())
     if distance == 2:
         near = _neighbours(F.col("fingerprint"))
     else:  # all that share the other 63 bits are one bit apart
