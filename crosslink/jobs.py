@@ -16,11 +16,13 @@ from crosslink.functions.text import match_text
 from crosslink.functions.order import feed_order_columns
 from crosslink.operators.approximate import approx_nearest
 from crosslink.operators.encoders import hashed_text_vectors as _hashed_text_vectors
+from crosslink.operators.encoders import with_model_vectors
+from crosslink.operators.sentence_model import sentence_encoder
 from crosslink.operators.vectors import CHECK_FAILURES, audit_vectors, usable_vectors
-from crosslink.plans import board, crawls, history, incremental, link, listing, nightly, reports
+from crosslink.plans import board, crawls, history, incremental, link, listing, nightly, options, reports
 from crosslink.session import scratch_dir
 from crosslink.sources import pages
-from crosslink.sources.snapshots import read_snapshot_json, write_json_lines, write_snapshot
+from crosslink.sources.snapshots import read_snapshot_json, stored_bytes, write_json_lines, write_snapshot
 from crosslink.streaming import landings as landing_streams
 from crosslink.streaming import stores
 
@@ -195,7 +197,7 @@ def snapshot_link(spark: SparkSession, base: str, out: str | None = None) -> Dat
 def snapshot_link_hashed(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The snapshot link with both sides encoded offline by the hashing encoder, saved like ``snapshot_link``."""
     le, be = _read(spark, base, T.LISTING_EVENTS, T.BOARD_EVENTS)
-    return _saved(spark, link.snapshot_link_hashed(le, be), out or scratch_dir(spark, "snapshot_link_hashed"), "links")
+    return _saved(spark, link.snapshot_link_by_text(le, be), out or scratch_dir(spark, "snapshot_link_hashed"), "links")
 
 
 def snapshot_link_by_id(spark: SparkSession, base: str) -> DataFrame:
@@ -265,23 +267,70 @@ def linked_event_groups(spark: SparkSession, base: str) -> DataFrame:
     return reports.event_groups(run.winners, run.candidates, run.opened)
 
 
-def table_stats(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Write the three snapshot stages and report (and log) each one's row and column counts."""
+def _snapshot_stages(spark: SparkSession, base: str) -> list[tuple[str, DataFrame]]:
     le, be = _read(spark, base, T.LISTING_EVENTS, T.BOARD_EVENTS)
-    folder = out or scratch_dir(spark, "snapshot")
-    stages = [
+    return [
         ("listing_open", listing.open_slim(le)),
         ("board_active", board.board_active_markets(be)),
         ("link", _snapshot_link_rows(spark, base)),
     ]
+
+
+def table_stats(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the three snapshot stages and report (and log) each one's row and column counts."""
+    folder = out or scratch_dir(spark, "snapshot")
     shapes = []
-    for name, df in stages:
+    for name, df in _snapshot_stages(spark, base):
         saved = write_snapshot(df, folder, name)
         log.info("snapshot table %s: %d rows x %d columns", name, saved["n_rows"], saved["n_columns"])
         shapes.append((name, saved["n_rows"], saved["n_columns"]))
     return spark.createDataFrame(shapes, "stage string, n_rows bigint, n_columns int")
 
 
+def snapshot_file_sizes(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the three snapshot stages and report (and log) the rows and bytes of each saved copy."""
+    folder = out or scratch_dir(spark, "snapshot_sizes")
+    sizes = []
+    for name, df in _snapshot_stages(spark, base):
+        saved = write_snapshot(df, folder, name)
+        for kind, rows in (("parquet", spark.read.parquet(saved["parquet"])), ("json", spark.read.text(saved["json"]))):
+            n_rows, n_bytes = rows.count(), stored_bytes(spark, saved[kind])
+            log.info("snapshot table %s as %s: %d rows, %d bytes", name, kind, n_rows, n_bytes)
+            sizes.append((name, kind, n_rows, n_bytes))
+    return spark.createDataFrame(sizes, "stage string, format string, n_rows bigint, n_bytes bigint")
+
+
+def option_price_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """For each linked market, the matching option of its winner and the cost of buying opposite sides."""
+    run = _Linked(spark, base)
+    return options.option_price_gaps(run.active, run.winners, run.opened, _model_vectors(spark, base))
+
+
+def listing_category_fill(spark: SparkSession, base: str) -> DataFrame:
+    """A category for each open listing event, from the linked board markets where it has none."""
+    run = _Linked(spark, base)
+    return options.category_fill(run.active, run.winners, run.opened)
+
+
+# ---------------------------------------------------------------- pretrained encoder
+
+
+def _model_vectors(spark: SparkSession, base: str) -> link.AddVectors:
+    return with_model_vectors(sentence_encoder(*_read(spark, base, T.ENCODER_VOCAB, T.ENCODER_WEIGHTS)))
+
+
+def text_embedding_model(spark: SparkSession, base: str) -> DataFrame:
+    """The vector of every distinct match text of both venues, by the pretrained sentence encoder."""
+    return _model_vectors(spark, base)(match_texts(spark, base).select("text").distinct())
+
+
+def snapshot_link_model(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The snapshot link with both sides encoded by the pretrained sentence encoder, saved like ``snapshot_link``."""
+    le, be = _read(spark, base, T.LISTING_EVENTS, T.BOARD_EVENTS)
+    rows = link.snapshot_link_by_text(le, be, _model_vectors(spark, base))
+    return _saved(spark, rows, out or scratch_dir(spark, "snapshot_link_model"), "links")
+
+
 # ---------------------------------------------------------------- landed pages
 
 
@@ -356,6 +405,13 @@ def board_crawl_ingest(spark: SparkSession, base: str, out: str | None = None) -
     return spark.read.parquet(f"{folder}/board_markets.parquet")
 
 
+def board_price_history(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Each board market's status and prices with the time they held; written as a table and returned."""
+    path = f"{out or scratch_dir(spark, 'board_price_history')}/board_price_history.parquet"
+    crawls.board_price_history(_landings(spark, base, pages.BOARD)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def board_absent_defaults(spark: SparkSession, base: str) -> DataFrame:
     """Every market of the used board pages with the venue's defaults for absent keys."""
     land = _landings(spark, base, pages.BOARD)
@@ -386,7 +442,7 @@ def nightly_snapshot_hashed(spark: SparkSession, base: str, out: str | None = No
     """The nightly run with both sides encoded by the hashing encoder instead of stored vectors."""
 
     def linker(active, opened):
-        return link.link_hashed(active, opened, order=nightly.FEED_ORDER)
+        return link.link_by_text(active, opened, order=nightly.FEED_ORDER)
 
     return nightly.run_nightly(spark, _nightly_inputs(spark, base), linker, out or scratch_dir(spark, "nightly_snapshot_hashed"))
 

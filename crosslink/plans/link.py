@@ -15,18 +15,22 @@ The semantics of the link table are kept on purpose, as the published snapshots
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosslink.functions.order import feed_order_columns
 from crosslink.functions.text import match_text
-from crosslink.operators.encoders import hashed_counts
+from crosslink.operators.encoders import with_hashed_vectors
 from crosslink.operators.similarity import nearest
 from crosslink.operators.vectors import usable_vectors
 from crosslink.plans.board import PRICE_FIELDS, board_active_markets, first_price_per_title
 from crosslink.plans.listing import FIRST_MARKET_FIELDS, open_events
 from crosslink.session import durable
 
+AddVectors = Callable[[DataFrame], DataFrame]
+
 LINK_COLUMNS = [
     "kalshi_title", "matched_polymarket", "poly_endDate", "poly_question", "poly_outcomePrices",
     "poly_lastTradePrice", "poly_bestBid", "poly_bestAsk", "poly_volume", "poly_market_id",
@@ -168,39 +172,38 @@ def snapshot_link_by_id(listing_events, board_events, listing_vectors, market_ve
     return link_by_id(active, winners, opened)
 
 
-# ---------------------------------------------------------------- hashed encoder variants
+# ---------------------------------------------------------------- links by encoded texts
 
 
-def hashed_nearest_by_text(active: DataFrame, opened: DataFrame, **options) -> DataFrame:
-    """Winner per distinct query match text, by hashed bucket counts: (text, winner_id, score).
+def nearest_by_text(active: DataFrame, opened: DataFrame, add_vectors: AddVectors = with_hashed_vectors, **options) -> DataFrame:
+    """Winner per distinct query match text, by encoded texts: (text, winner_id, score).
 
-    Candidates are distinct (id, text) pairs; an id with several texts counts with its
-    best-scoring one. Encoding runs once per distinct text.
+    ``add_vectors`` adds the vector ``v`` of a row's ``text``. Candidates are distinct (id, text)
+    pairs; an id with several texts counts with its best-scoring one.
     """
-    q_text = active.select(match_text("title", "rules_primary").alias("text")).distinct()
-    queries = q_text.select("text", hashed_counts("text").alias("v"))
-    c_text = opened.select("id", match_text("title", "description").alias("text")).where(F.col("id").isNotNull()).distinct()
-    cands = c_text.select("id", hashed_counts("text").alias("v"))
-    found = nearest(queries, cands, query_key="text", candidate_key="id", tie_order=feed_order_columns("id"), **options)
+    queries = add_vectors(active.select(match_text("title", "rules_primary").alias("text")).distinct())
+    texts = opened.select("id", match_text("title", "description").alias("text")).where(F.col("id").isNotNull()).distinct()
+    found = nearest(queries, add_vectors(texts).select("id", "v"), query_key="text", candidate_key="id", tie_order=feed_order_columns("id"), **options)
     return durable(found.select("text", F.col("winner").alias("winner_id"), "score"))
 
 
 def nearest_listing_event_hashed(listing_events, board_events, **options) -> DataFrame:
     active = board_active_markets(board_events)
-    winners = hashed_nearest_by_text(active, open_events(listing_events), **options)
+    winners = nearest_by_text(active, open_events(listing_events), **options)
     rows = active.select("feed_pos", "market_pos", "event_ticker2", match_text("title", "rules_primary").alias("text"))
     return rows.join(winners, "text").select("feed_pos", "market_pos", "event_ticker2", "winner_id", "score")
 
 
-def link_hashed(active: DataFrame, opened: DataFrame, order: tuple[str, ...] = ("feed_pos", "market_pos"), **options) -> DataFrame:
-    """The link table with both sides encoded by the hashing encoder; ``order`` is feed order."""
-    winners = hashed_nearest_by_text(active, opened, **options)
+def link_by_text(active: DataFrame, opened: DataFrame, add_vectors: AddVectors = with_hashed_vectors,
+                 order: tuple[str, ...] = ("feed_pos", "market_pos"), **options) -> DataFrame:
+    """The link table with both sides' match texts encoded; ``order`` is feed order."""
+    winners = nearest_by_text(active, opened, add_vectors, **options)
     rows = active.select(match_text("title", "rules_primary").alias("text"), "title")
     return link_rows(rows, winners, opened, first_price_per_title(active, order), "text")
 
 
-def snapshot_link_hashed(listing_events, board_events, **options) -> DataFrame:
-    return link_hashed(board_active_markets(board_events), open_events(listing_events), **options)
+def snapshot_link_by_text(listing_events, board_events, add_vectors: AddVectors = with_hashed_vectors, **options) -> DataFrame:
+    return link_by_text(board_active_markets(board_events), open_events(listing_events), add_vectors, **options)
 
 
 # ---------------------------------------------------------------- intermediate views

@@ -10,6 +10,8 @@ LISTING_VECTORS = "listing_vectors"
 MARKET_VECTORS = "market_vectors"
 LISTING_PAGES = "listing_pages"
 BOARD_PAGES = "board_pages"
+ENCODER_VOCAB = "encoder_vocab"
+ENCODER_WEIGHTS = "encoder_weights"
 
 
 def load(spark: SparkSession, base: str, name: str) -> DataFrame:
