@@ -38,35 +38,43 @@ def reference_passages(references: DataFrame, id_col: str, text_col: str) -> Dat
     return sized.withColumn("shingles", shingles(F.col("words"), F.col("width")))
 
 
-def windows_at_hits(
-    docs: DataFrame, id_col: str, text_col: str, references: DataFrame, starts: Callable[[Column, Column, Column], Column],
-    size: Callable[[Column], Column], *by: str,
-) -> DataFrame:
-    """Windows of text around shingles shared with a reference.
+def shingle_hits(docs: DataFrame, id_col: str, text_col: str, references: DataFrame, *by: str) -> DataFrame:
+    """Where texts have a shingle of a reference: ``(id, text_key, words, at, shingle, offset, n_words, *by)``.
 
-    For a hit, ``starts(position, offset in the reference, reference's words)`` gives the word
-    positions at which windows start, and ``size(reference's words)`` their length; both are
-    moved to fit the text. Rows ``(id, text_key, start, *by, window)``, each window once;
-    ``by`` names columns of ``references`` that tell windows apart.
+    ``at`` and ``offset`` are the word positions in the text and in the reference, and ``by``
+    names further columns of ``references``.
     """
+    names = ["n_words", *[name for name in by if name != "n_words"]]
     index = references.select("reference", "n_words", "width", F.posexplode("shingles").alias("offset", "shingle"))
     widths = [row.width for row in index.select("width").distinct().collect()]  # 1 to 5
     passes = -(-index.count() // BROADCAST_SHINGLES)
     texts = docs.select(docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("text_key"), normal_words(docs[text_col]).alias("words"))
 
     def hits(width: int, turn: int) -> DataFrame:
-        part = index.where((F.col("width") == width) & (F.pmod(F.xxhash64("reference"), F.lit(passes)) == turn))
-        part = part.select("shingle", "offset", "n_words", *[name for name in by if name != "n_words"])
+        part = index.where((F.col("width") == width) & (F.pmod(F.xxhash64("reference"), F.lit(passes)) == turn)).select("shingle", "offset", *names)
         each = texts.where(F.size("words") >= width).select("*", F.explode(F.sequence(F.lit(0), F.size("words") - width)).alias("at"))
         hashed = each.withColumn("shingle", F.xxhash64(*[F.get("words", F.col("at") + k) for k in range(width)]))
-        found = hashed.join(F.broadcast(part), "shingle")
-        length = size(F.col("n_words"))
-        begin = F.greatest(F.lit(0), F.least(F.col("start"), F.size("words") - length))
-        placed = found.withColumn("start", F.explode(starts(F.col("at"), F.col("offset"), F.col("n_words")))).withColumn("start", begin)
-        return placed.select("id", "text_key", "start", *by, F.slice("words", F.col("start") + 1, length).alias("window"))
+        return hashed.join(F.broadcast(part), "shingle").select("id", "text_key", "words", "at", "shingle", "offset", *names)
 
     parts = [hits(width, turn) for width in widths for turn in range(passes)]
     if not parts:
-        kinds = references.select(*by).limit(0)
-        return texts.limit(0).crossJoin(kinds).select("id", "text_key", F.lit(0).alias("start"), *by, F.col("words").alias("window"))
-    return reduce(DataFrame.union, parts).dropDuplicates(["id", "text_key", "start", *by])
+        return texts.select("*", F.lit(0).alias("at")).limit(0).crossJoin(index.select("shingle", "offset", *names).limit(0))
+    return reduce(DataFrame.union, parts)
+
+
+def windows_at_hits(
+    docs: DataFrame, id_col: str, text_col: str, references: DataFrame, starts: Callable[[Column, Column, Column], Column],
+    size: Callable[[Column], Column], *by: str,
+) -> DataFrame:
+    """Windows of text around shingles shared with a reference.
+
+    For a hit, ``starts(position, offset in the reference, reference's words)`` gives the word
+    positions at which windows start, and ``size(reference's words)`` their length; both are
+    moved to fit the text. Rows ``(id, text_key, start, *by, window)``, each window once;
+    ``by`` names columns of ``references`` that tell windows apart.
+    """
+    length = size(F.col("n_words"))
+    begin = F.greatest(F.lit(0), F.least(F.col("start"), F.size("words") - length))
+    found = shingle_hits(docs, id_col, text_col, references, *by)
+    placed = found.withColumn("start", F.explode(starts(F.col("at"), F.col("offset"), F.col("n_words")))).withColumn("start", begin)
+    return placed.select("id", "text_key", "start", *by, F.slice("words", F.col("start") + 1, length).alias("window")).dropDuplicates(["id", "text_key", "start", *by])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from crosslink.llm.licenses import NOTICES, default_notices, find_licenses
+from crosslink.llm.licenses import NOTICES, default_notices, find_licenses, license_texts
 
 
 def test_notices_anywhere_in_a_text(spark):
@@ -32,3 +32,21 @@ def test_edited_long_notice(spark):
     docs = spark.createDataFrame([(1, "before " * 20 + edited + " after" * 20), (2, cut)], "doc_id long, text string")
     notices = spark.createDataFrame([("own", " ".join(words))], "license string, text string")
     assert [(r.doc_id, r.license, round(r.containment, 3)) for r in find_licenses(docs, notices).collect()] == [(1, "own", round(51 / 56, 3))]
+
+
+def test_file_headers_texts_and_identifiers(spark):
+    header = """
+     * This program is free software: you can redistribute it and/or modify
+     * it under the terms of the GNU {} as published by
+     * the Free Software Foundation, either version 3 of the License, or
+     * (at your option) any later version."""
+    texts = license_texts()
+    docs = [(i, "some words before\n" + text) for i, (_, text) in enumerate(texts)]
+    docs += [(100, header.format("General Public License")), (101, header.format("Affero General Public License"))]
+    docs += [(102, "# one two\n# SPDX-License-Identifier: (MIT OR apache-2.0) AND GPL-2.0-or-later WITH Classpath-exception-2.0\nthree")]
+    docs += [(103, "// SPDX-License-Identifier: Sleepycat"), (104, "a text without an SPDX-License-Identifier")]
+    found = find_licenses(spark.createDataFrame(docs, "doc_id long, text string"), default_notices(spark)).collect()
+    told = {(r.doc_id, r.license) for r in found if r.license != "all-rights-reserved"}
+    wanted = {(i, license) for i, (license, _) in enumerate(texts)}
+    assert told == wanted | {(100, "GPL-3.0"), (101, "AGPL-3.0"), (102, "MIT"), (102, "Apache-2.0"), (102, "GPL-2.0"), (103, "Sleepycat")}
+    assert {r.start_word for r in found if r.doc_id == 102} == {2}
