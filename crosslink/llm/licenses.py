@@ -138,7 +138,7 @@ def find_licenses(docs: DataFrame, notices: DataFrame, id_col: str = "doc_id", t
     ``notices`` has ``license`` and ``text``; a license can have several. A document has a
     notice if a window of its text contains at least the given share of the notice's five-word
     shingles (shorter notices: all words in order). Where notices of different licenses share
-    words in a window, the one that is contained best counts, all of them if equal. The best
+    words at the same place, the one that is contained best has them, all of them if equal. The best
     window of each license is told, the first of equals. Licenses that a document declares by
     SPDX identifier count as contained whole. Case, punctuation and white space don't
     matter. Null and empty texts have no notice. Rows with a repeated id count as one document;
@@ -159,14 +159,21 @@ def find_licenses(docs: DataFrame, notices: DataFrame, id_col: str = "doc_id", t
     retrieved = windows.select("number", "n_words", F.explode(_minhash(F.col("shingles"))).alias("band")).join(index, ["n_words", "band"]).select("number", "reference").distinct()
     wanted = known.select("reference", "license", F.col("shingles").alias("wanted"))
     common = F.array_intersect("wanted", "shingles")
-    held = retrieved.join(windows, "number").join(wanted, "reference").select("id", "text_key", "start", "license", common.alias("common"), (F.size(common) / F.size(F.array_distinct("wanted"))).alias("share"))
-    enough = durable(held.where(F.col("share") >= containment))
-    better = enough.select("id", "text_key", F.explode("common").alias("shingle"), "share").groupBy("id", "text_key", "shingle").agg(F.max("share").alias("best"))
-    placed = enough.select("id", "text_key", "start", "license", "share", F.explode("common").alias("shingle"))
+    held = retrieved.join(windows, "number").join(wanted, "reference").select("*", common.alias("common"), F.size(F.array_distinct("wanted")).alias("n_wanted"))
+    places = F.filter(F.transform("shingles", lambda h, i: F.struct((F.col("start") + i).alias("at"), h.alias("shingle"))), lambda p: F.array_contains("common", p["shingle"]))
+    enough = durable(
+        held.withColumn("share", F.size("common") / F.col("n_wanted"))
+        .where(F.col("share") >= containment)
+        .select("number", "reference", "id", "text_key", "start", "license", "share", "n_wanted", places.alias("places"))
+    )
+    placed = enough.select("*", F.inline("places")).drop("places")
+    better = placed.groupBy("id", "text_key", "at", "shingle").agg(F.max("share").alias("best"))
+    # What a notice has apart from better ones must be enough by itself.
     kept = (
-        placed.join(better.select(*[F.col(c).alias(f"b_{c}") for c in better.columns]), F.expr("id <=> b_id and text_key = b_text_key and shingle = b_shingle"))
-        .groupBy("id", "text_key", "start", "license", "share").agg(F.max("b_best").alias("best"))
-        .where("share = best")
+        placed.join(better.select(*[F.col(c).alias(f"b_{c}") for c in better.columns]), F.expr("id <=> b_id and text_key = b_text_key and at = b_at and shingle = b_shingle"))
+        .where("share = b_best")
+        .groupBy("number", "reference", "id", "license", "start", "share", "n_wanted").agg(F.count_distinct("shingle").alias("own"))
+        .where(F.col("own") / F.col("n_wanted") >= containment)
     )
     best = F.min(F.struct((-F.col("share")).alias("share"), "start"))
     declared = declared_licenses(docs, id_col, text_col).select("id", "license", F.lit(1.0).alias("share"), F.col("start_word").alias("start"))

@@ -50,3 +50,12 @@ def test_file_headers_texts_and_identifiers(spark):
     wanted = {(i, license) for i, (license, _) in enumerate(texts)}
     assert told == wanted | {(100, "GPL-3.0"), (101, "AGPL-3.0"), (102, "MIT"), (102, "Apache-2.0"), (102, "GPL-2.0"), (103, "Sleepycat")}
     assert {r.start_word for r in found if r.doc_id == 102} == {2}
+
+
+def test_two_licenses_of_one_family(spark):
+    second, third = "licensed under the GNU General Public License, version 2", "released under the GNU General Public License, version 3"
+    apart = " ".join(f"word{i}" for i in range(100))
+    docs = [(1, f"{second}. {apart} {third}."), (2, f"{third}. {apart} {second}."), (3, second), (4, third), (5, f"{second}. {third}.")]
+    found = find_licenses(spark.createDataFrame(docs, "doc_id long, text string"), default_notices(spark)).collect()
+    both = {"GPL-2.0", "GPL-3.0"}
+    assert {(r.doc_id, r.license) for r in found} == {(i, license) for i in (1, 2, 5) for license in both} | {(3, "GPL-2.0"), (4, "GPL-3.0")}
