@@ -1,17 +1,13 @@
 """Documents that contain passages of a benchmark.
 
 Windows as long as a benchmark item are cut from the texts wherever they share a word shingle
-with it, and get a SimHash of their shingles. A fingerprint is looked up by its eight blocks
-among all variants of the item's blocks within two bits. Two fingerprints at most 19 bits apart
-always agree that closely in one block, so none within the radius is missed. At 19 bits the
-radius lets through all but about one in 2,000 windows at the least similarity that counts, and
-almost no others. The share of common shingles, weighted by how often they occur, decides.
+with it. Every such window is compared with its item: the share of common shingles, weighted by
+how often they occur, decides. A window without a common shingle has no similarity at all, so
+no passage is missed by looking only there.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +15,6 @@ from crosslink.llm.passages import reference_passages, windows_at_hits, shingles
 from crosslink.session import durable
 
 SIMILARITY = 0.8
-RADIUS = 19
-BLOCKS, BLOCK_BITS = 8, 8
-MASKS = [sum(1 << b for b in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), n)]
-
-
-def simhash(hashes: Column) -> Column:
-    """A bit is set if more than half of the hashes have it."""
-    bits = F.array(*[F.lit(1 << i if i < 63 else -(1 << 63)) for i in range(64)])
-    major = F.filter(bits, lambda bit: 2 * F.size(F.filter(hashes, lambda h: h.bitwiseAND(bit) != 0)) > F.size(hashes))
-    return F.aggregate(major, F.lit(0).cast("long"), lambda done, bit: done.bitwiseOR(bit))
 
 
 def weighted_similarity(a: Column, b: Column) -> Column:
@@ -38,10 +24,6 @@ def weighted_similarity(a: Column, b: Column) -> Column:
     return common / (F.size(a) + F.size(b) - common)
 
 
-def _blocks(fingerprint: Column) -> list[Column]:
-    return [F.shiftrightunsigned(fingerprint, i * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)) for i in range(BLOCKS)]
-
-
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
     similarity: float = SIMILARITY,
@@ -56,25 +38,13 @@ def find_leaks(
     are left out.
     """
     items = durable(reference_passages(benchmark, item_col, item_text_col))
-    found = durable(
-        windows_at_hits(docs, id_col, text_col, items, lambda at, offset, n: F.array(at - offset), lambda n: n, "reference", "n_words", "width")
-        .withColumn("shingles", shingles(F.col("window"), F.least("width", F.size("window"))))
-        .select("id", "text_key", "start", "reference", "n_words", "shingles", simhash(F.col("shingles")).alias("fingerprint"))
-    )
-    known = items.select("reference", F.col("shingles").alias("wanted"), simhash(F.col("shingles")).alias("item_fingerprint"))
-    variants = F.array(*[F.struct(F.lit(i).alias("block"), block.bitwiseXOR(F.lit(mask)).alias("value")) for i, block in enumerate(_blocks(F.col("item_fingerprint"))) for mask in MASKS])
-    index = known.select("reference", "item_fingerprint", F.explode(variants).alias("key")).select("reference", "item_fingerprint", "key.*")
-    keys = F.array(*[F.struct(F.lit(i).alias("block"), block.alias("value")) for i, block in enumerate(_blocks(F.col("fingerprint")))])
-    near = (
-        found.select("id", "text_key", "start", "reference", "fingerprint", F.explode(keys).alias("key"))
-        .select("id", "text_key", "start", "reference", "fingerprint", "key.*")
-        .join(index, ["reference", "block", "value"])
-        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS)
-        .select("id", "text_key", "start", "reference")
-        .distinct()
+    found = windows_at_hits(docs, id_col, text_col, items, lambda at, offset, n: F.array(at - offset), lambda n: n, "reference", "n_words", "width")
+    known = items.select("reference", F.col("shingles").alias("wanted"))
+    scored = (
+        found.withColumn("shingles", shingles(F.col("window"), F.least("width", F.size("window"))))
+        .join(known, "reference")
+        .withColumn("similarity", weighted_similarity(F.col("shingles"), F.col("wanted")))
     )
-    pairs = found.join(near.select(*[F.col(c).alias(f"near_{c}") for c in near.columns]), F.expr("id <=> near_id and text_key = near_text_key and start = near_start and reference <=> near_reference"), "left_semi")
-    scored = pairs.join(known, "reference").withColumn("similarity", weighted_similarity(F.col("shingles"), F.col("wanted")))
     best = F.max_by(F.struct("similarity", "start", "n_words"), F.struct("similarity", -F.col("start")))
     return (
         scored.where(F.col("similarity") >= similarity)

@@ -54,3 +54,11 @@ def test_empty_tables(spark):
     assert find_leaks(docs.limit(0), items).count() == 0
     assert find_leaks(docs, items.limit(0)).count() == 0
     assert find_leaks(docs, items).count() == 1
+
+
+def test_no_copy_just_similar_enough_is_missed(spark):
+    items = {i: [f"w{i}x{j}" for j in range(60)] for i in [1395, 4411, 6274]}
+    docs = [(i, " ".join([f"edited{i}x0", *item[1:30], f"edited{i}x30", *item[31:]])) for i, item in items.items()]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id, round(r.similarity, 3)) for r in found} == {(i, i, round(50 / 62, 3)) for i in items}
