@@ -34,12 +34,13 @@ def find_leaks(
     similarity in five-word shingles (items of fewer words: all words); the best window is
     told, the first of equals. Case, punctuation and white space don't matter. Null and empty
     texts and items match nothing. Rows with a repeated id count as one document; rows without
-    an id are told together under null. Empty tables give an empty result, and further columns
+    an id are told together under null, and so are items. Empty tables give an empty result, and further columns
     are left out.
     """
-    items = durable(reference_passages(benchmark, item_col, item_text_col))
+    # Numbers stand for the items, whose ids may be null.
+    items = durable(reference_passages(benchmark, item_col, item_text_col).withColumnRenamed("reference", "item").withColumn("reference", F.monotonically_increasing_id()))
     found = windows_at_hits(docs, id_col, text_col, items, lambda at, offset, n: F.array(at - offset), lambda n: n, "reference", "n_words", "width")
-    known = items.select("reference", F.col("shingles").alias("wanted"))
+    known = items.select("reference", "item", F.col("shingles").alias("wanted"))
     scored = (
         found.withColumn("shingles", shingles(F.col("window"), F.least("width", F.size("window"))))
         .join(known, "reference")
@@ -48,7 +49,7 @@ def find_leaks(
     best = F.max_by(F.struct("similarity", "start", "n_words"), F.struct("similarity", -F.col("start")))
     return (
         scored.where(F.col("similarity") >= similarity)
-        .groupBy("id", "reference")
+        .groupBy("id", "item")
         .agg(best.alias("best"))
-        .select(F.col("id").alias(id_col), F.col("reference").alias(item_col), "best.similarity", F.col("best.start").alias("start_word"), "best.n_words")
+        .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "best.similarity", F.col("best.start").alias("start_word"), "best.n_words")
     )

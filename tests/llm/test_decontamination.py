@@ -37,14 +37,14 @@ def test_leaks_equal_a_comparison_of_all_windows(spark):
             at = rnd.randint(0, len(body))
             body[at:at] = passage
         docs[doc] = rnd.choice([" ", ", ", "\n"]).join(body).title()
-    docs |= {500: None, 501: "", 502: " ".join(items[4] * 2)}
+    docs |= {500: None, 501: "", 502: " ".join(items[4] * 2), 503: "an item without any id at all"}
     benchmark = [(i, " ".join(w), 1) for i, w in items.items()] + [(90, None, 1), (91, " .", 1), (None, "an item without any id at all", 1)]
     found = find_leaks(
         spark.createDataFrame([(i, t, 7) for i, t in docs.items()] + [(None, " ".join(items[0]), 7), (502, "", 7)], "doc_id long, text string, reference int"),
         spark.createDataFrame(benchmark, "item_id long, text string, n_words int"),
     ).collect()
     wanted = {(d, i): _best(t, " ".join(w)) for d, t in docs.items() for i, w in items.items()}
-    wanted = {pair: s for pair, s in wanted.items() if s >= 0.8} | {(None, 0): 1.0}
+    wanted = {pair: s for pair, s in wanted.items() if s >= 0.8} | {(None, 0): 1.0, (503, None): 1.0}
     assert {(r.doc_id, r.item_id): round(r.similarity, 6) for r in found} == {pair: round(s, 6) for pair, s in wanted.items()}
 
 
