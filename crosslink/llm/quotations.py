@@ -1,8 +1,8 @@
 """Conversations put in reply order by what their messages quote.
 
 Replies often repeat what they answer, with a ``>`` before each line and one more for each
-earlier quotation. Quoted lines are hashed after normalization and joined to the messages that
-wrote them; a message answers the one that most of its outermost quotation comes from. Without
+earlier quotation. Quoted lines, and whole paragraphs as mail programs wrap lines anew, are
+hashed after normalization and joined to the messages that wrote them; a message answers the one that most of its outermost quotation comes from. Without
 their quotations the messages then form trees of replies.
 """
 
@@ -24,6 +24,18 @@ def quoted_lines(text: Column) -> Column:
     return F.transform(F.split(F.coalesce(text, F.lit("")), "\r?\n"), lambda line: F.struct(level(line).alias("level"), own(line).alias("line")))
 
 
+def _paragraphs(lines: Column) -> Column:
+    """Neighbouring lines of one level joined into one; a blank line ends a paragraph."""
+
+    def add(done: Column, line: Column) -> Column:
+        level = F.when(F.trim(line["line"]) == "", -1).otherwise(line["level"])
+        last = F.get(done, F.size(done) - 1)
+        longer = F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(level.alias("level"), F.concat(last["line"], line["line"]).alias("line"))))
+        return F.when(last["level"] == level, longer).otherwise(F.concat(done, F.array(F.struct(level.alias("level"), line["line"].alias("line")))))
+
+    return F.aggregate(lines, F.array().cast("array<struct<level:int,line:string>>"), add)
+
+
 def _passage(line: Column) -> Column:
     """A line's hash, without regard to case and white space."""
     return F.xxhash64(F.lower(F.regexp_replace(line, r"\s+", "")))
@@ -37,13 +49,13 @@ def link_replies(messages: DataFrame, thread_col: str = "conv_id", order_col: st
     replies starts and how far away that is) and ``text`` without quotations. Sorting by thread,
     root, depth and order gives each conversation with every message after the one it answers.
 
-    A line that several messages wrote belongs to the first of them. Of messages quoted equally
+    A line or paragraph that several messages wrote belongs to the first of them. Of messages quoted equally
     the latest is the parent. Rows with the same thread and order are versions of one message.
     Rows without a thread or order are linked to nothing and are their own root. A null text is
     read as empty, an empty table gives an empty result, and further columns are left out.
     """
     lines = messages.select(messages[thread_col].alias("thread"), messages[order_col].alias("at"), quoted_lines(messages[text_col]).alias("lines"))
-    each = lines.where("thread is not null and at is not null").select("thread", "at", F.explode("lines").alias("l")).where(F.trim("l.line") != "")
+    each = lines.where("thread is not null and at is not null").select("thread", "at", F.explode(F.concat("lines", _paragraphs(F.col("lines")))).alias("l")).where(F.trim("l.line") != "")
     each = each.select("thread", "at", F.col("l.level").alias("level"), _passage(F.col("l.line")).alias("passage"))
     written = each.where("level = 0").groupBy("thread", "passage").agg(F.min("at").alias("source"))
     outermost = each.where("level > 0").groupBy("thread", "at", "passage").agg(F.min("level").alias("level"))

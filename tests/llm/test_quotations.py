@@ -38,3 +38,11 @@ def test_long_chain(spark):
     rows = [(1, i, f"> message {i - 1}\nmessage {i}") for i in range(70)]
     found = link_replies(spark.createDataFrame(rows, "conv_id long, turn long, text string")).collect()
     assert all((r.root, r.depth, r.parent) == (0, r.turn, r.turn - 1 if r.turn else None) for r in found)
+
+
+def test_quotation_wrapped_anew(spark):
+    # The messages are made up for the test.
+    said = "a rather long line that a mail program does not leave as it is\nand a second one that follows it"
+    reply = "> a rather long line that a mail\n> program does not leave as it is and a\n> second one that follows it\nyes"
+    messages = spark.createDataFrame([(1, 0, said), (1, 1, "something else"), (1, 2, reply)], "conv_id int, turn int, text string")
+    assert {(r.turn, r.parent) for r in link_replies(messages).collect()} == {(0, None), (1, None), (2, 0)}
