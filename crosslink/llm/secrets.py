@@ -21,7 +21,7 @@ KINDS = (
     ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
-    ("mixed", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,99}[0-9])(?=[a-z0-9+/_=-]{0,99}[A-Z])(?=[A-Z0-9+/_=-]{0,99}[a-z])[A-Za-z0-9+/_=-]{24,}", 0, 24),
+    ("mixed", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[a-z0-9+/_=-]*+[A-Z])(?=[A-Z0-9+/_=-]*+[a-z])[A-Za-z0-9+/_=-]{24,}", 0, 24),
 )
 ALWAYS = ("assign", "access", "hex")
 COPIED_OWNERS = 3  # a value that so many owners have is an example

@@ -53,3 +53,10 @@ def test_redaction(spark):
     docs = spark.createDataFrame([(1, text, "a"), (2, "plain", "a")], "doc_id long, text string, source string")
     both = docs.join(scan_secrets(docs), "doc_id").select("doc_id", redact(F.col("text"), F.col("spans")).alias("t"))
     assert dict(map(tuple, both.collect())) == {1: "é [credential] and [credential] end", 2: "plain"}
+
+
+def test_long_string_whose_first_digit_comes_late(spark):
+    # The key is made up for the test.
+    key = "aB" * 80 + "7"
+    docs = spark.createDataFrame([("1", f"see {key} here", "a"), ("2", "aB" * 80, "a")], "doc_id string, text string, source string")
+    assert {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in scan_secrets(docs).collect()} == {"1": [("mixed", 4, 165)], "2": []}
