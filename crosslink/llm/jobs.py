@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosslink.llm import decontamination, language, licenses, pieces, quality, quotations, secrets, simhash, token_counts, toxicity
+from crosslink.llm import decontamination, importance, language, licenses, pieces, quality, quotations, secrets, simhash, token_counts, toxicity
 from crosslink.tables import load
 
 TOKEN_LIMIT = 1024
@@ -99,6 +99,11 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def benchmark_like_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Draw a tenth of the documents with 20 words or more, those like the benchmark's texts with a higher chance."""
+    return importance.resample(load(spark, base, "documents"), load(spark, base, "benchmark")).drop("n_words")
+
+
 def reply_order(messages: DataFrame) -> DataFrame:
     """Put conversations in reply order by what their messages quote."""
     return quotations.link_replies(messages)
