@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosslink.llm import decontamination, importance, language, licenses, pieces, quality, quotations, secrets, simhash, token_counts, toxicity
+from crosslink.llm import decontamination, importance, language, licenses, pieces, quality, quotations, secrets, shingle_sets, simhash, token_counts, toxicity
 from crosslink.tables import load
 
 TOKEN_LIMIT = 1024
@@ -42,6 +42,11 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", simhash.as_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
 
 
+def similar_document_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Group all documents that have at least 80 hundredths of their five-word shingles in common."""
+    return shingle_sets.similar_documents(load(spark, base, "documents"), words=5, percent=80)
+
+
 def quality_verdicts(spark: SparkSession, base: str, policy: str = "prose-1") -> DataFrame:
     """Measure every document once and judge it by the base rules and by the current policy."""
     ledger = quality.quality_ledger(load(spark, base, "documents"))
