@@ -9,7 +9,7 @@ Sets that are nearly equal would meet in many lists, each pair again and again,
 first: each set gets a similar one as its reference, and what it has apart from that is counted.
 
 * Lists in which all sets are connected already are dropped.
-* In the others a set is looked up under its reference. What two references have in common, plus
+* In the others a set is looked up under its reference. Sketches of both references rule most pairs out. What two references have in common, plus
   what two sets have apart from theirs, bounds what these sets have in common. Only sets that the
   bound doesn't decide are compared themselves.
 
@@ -32,7 +32,8 @@ from crosslink.llm.batches import slices
 from crosslink.operators.graph import connected_components
 from crosslink.session import durable
 
-RELATIONS = 4  # minimum hashes under which sets look for a similar one
+RELATIONS, MINIMA, ROWS = 20, 24, 6  # under each of 20 values, made of 6 of 24 minimum hashes, sets look for a similar one
+SKETCH = 2_048  # bits
 SAMPLE_TEXTS = 20_000  # texts from which frequent shingles are learned; they only decide the order
 FREQUENT = 20  # texts of the sample that a frequent shingle is in
 SPREAD = 64  # tasks over which the list of a frequent shingle is dealt
@@ -73,22 +74,36 @@ def _similar(common: Column, a: Column, b: Column, percent: int) -> Column:
     return common * (100 + percent) >= percent * (a + b)
 
 
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """Bits that say whether an odd number of hashes fell on them, as 64-bit words.
+
+    Two sets differ in at least as many hashes as their sketches differ in bits.
+    """
+    odd = np.bincount((hashes % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _relations(hashes: np.ndarray) -> np.ndarray:
+    """Values that two sets share the more often the more similar they are."""
+    least = np.array([(hashes * odd).min() for odd in _ODD[2 : 2 + MINIMA]])
+    rng = np.random.default_rng(11)
+    chosen = np.array([rng.choice(MINIMA, ROWS, replace=False) for _ in range(RELATIONS)])
+    return _signed(((least ^ least >> np.uint64(31))[chosen] * _ODD[30 : 30 + ROWS]).sum(axis=1, dtype=np.uint64))
+
+
 def _sign(texts: DataFrame, words: int) -> DataFrame:
-    """``(id, text_key, n, key, r0, r1, ...)``: size, identity and minimum hashes of each text's set."""
+    """``(id, text_key, n, key, sketch, relations)``: size, identity, sketch and relation values of each text's set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = []
-            for text in batch.column(2).to_pylist():
-                hashes = shingle_hashes(text, words)
-                least = _signed(np.array([(hashes * odd).min() for odd in _ODD[2 : 2 + RELATIONS]])) if len(hashes) else [0] * RELATIONS
-                rows.append((len(hashes), set_key(hashes), *least))
-            columns = [pa.array(column, pa.int64()) for column in zip(*rows, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names)
+            found = [shingle_hashes(text, words) for text in batch.column(2).to_pylist()]
+            n, key = pa.array(map(len, found), pa.int64()), pa.array(map(set_key, found), pa.int64())
+            sketches, relations = (pa.array([f(hashes) if len(hashes) else [] for hashes in found], pa.list_(pa.int64())) for f in (sketch, _relations))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), n, key, sketches, relations], names)
 
-    names = ["id", "text_key", "n", "key", *[f"r{i}" for i in range(RELATIONS)]]
+    names = ["id", "text_key", "n", "key", "sketch", "relations"]
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"id {kind}, " + ", ".join(f"{name} long" for name in names[1:]))
+    return texts.mapInArrow(run, f"id {kind}, text_key long, n long, key long, sketch array<long>, relations array<long>")
 
 
 def _frequent(texts: DataFrame, words: int) -> np.ndarray:
@@ -105,16 +120,19 @@ def _frequent(texts: DataFrame, words: int) -> np.ndarray:
     return np.array([row.shingle for row in counted.orderBy("count", "shingle").collect()], dtype=np.int64).view(np.uint64)
 
 
-def _first_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Index entries ``(shingle, spread, key, n, at)`` of every set, ``at`` being the position in the order."""
-    frequent = texts.sparkSession.sparkContext.broadcast(_frequent(texts, words))
+def _first_shingles(texts: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
+    """Index entries ``(shingle, spread, reference, group, n, at)`` of every set, ``at`` being the position in the order.
+
+    ``texts`` has text, reference and group; sets without these two are their own.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order = np.argsort(frequent.value)
-        known, seen = frequent.value[order], set()
+        order = np.argsort(shared.value)
+        known, seen = shared.value[order], set()
         for batch in slices(batches):
             parts = []
-            for text in batch.column(0).to_pylist():
+            for text, reference, group in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 hashes = shingle_hashes(text, words)
                 key = set_key(hashes)
                 if not len(hashes) or key in seen:
@@ -126,37 +144,35 @@ def _first_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
                     rank = np.where(known[place] == hashes, order[place], -1)
                 first = np.argsort(rank, kind="stable")[: prefix_length(len(hashes), percent)]
                 spread = np.where(rank[first] >= 0, key % SPREAD, -1)
-                same = np.ones(len(first), dtype=np.int64)
-                parts.append((_signed(hashes[first]), spread, same * key, same * len(hashes), np.arange(len(first))))
+                same = [np.full(len(first), key if x is None else x) for x in (reference, group, len(hashes))]
+                parts.append((_signed(hashes[first]), spread, *same, np.arange(len(first))))
             if parts:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*parts, strict=True)], names)
 
-    names = ["shingle", "spread", "key", "n", "at"]
-    return texts.select("text").mapInArrow(run, ", ".join(f"{name} long" for name in names))
+    names = ["shingle", "spread", "reference", "group", "n", "at"]
+    return texts.select("text", "reference", "group").mapInArrow(run, ", ".join(f"{name} long" for name in names))
 
 
 def _shared(entries: DataFrame) -> DataFrame:
-    """Entries of shingles that more than one set has; those of frequent shingles all stay."""
+    """Entries of shingles that sets of several groups have.
 
+    The lists of frequent shingles are dealt over tasks and all stay, and so do the few that a
+    batch doesn't hold whole.
+    """
     names = entries.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, met = None, False  # the last entry so far, and whether the one before has its shingle
         for batch in batches:
-            rows = np.array([column.to_numpy() for column in batch.columns])
-            rows = rows if held is None else np.column_stack([held, rows])
-            if not rows.shape[1]:
+            shingle, spread, group = (batch.column(name).to_numpy() for name in ("shingle", "spread", "group"))
+            if not len(shingle):
                 continue
-            new = np.append(True, (rows[0, 1:] != rows[0, :-1]) | (rows[2, 1:] != rows[2, :-1]))  # a set of many tasks comes more than once
-            rows = rows[:, new]
-            same = rows[0, 1:] == rows[0, :-1]
-            kept = np.append(met, same) | np.append(same, False) | (rows[1] >= 0)
-            yield pa.RecordBatch.from_arrays([pa.array(column[:-1][kept[:-1]]) for column in rows], names)
-            held, met = rows[:, -1], bool(np.append(met, same)[-1])
-        if held is not None and (met or held[1] >= 0):
-            yield pa.RecordBatch.from_arrays([pa.array([value]) for value in held], names)
-
-    dealt = entries.repartition("shingle", "spread").sortWithinPartitions("shingle", "key")
+            starts = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
+            mixed = np.minimum.reduceat(group, starts) != np.maximum.reduceat(group, starts)
+            mixed[[0, -1]] = True
+            kept = np.repeat(mixed, np.diff(np.append(starts, len(shingle)))) | (spread >= 0)
+            yield batch.filter(pa.array(kept))
+
+    dealt = entries.repartition("shingle", "spread").sortWithinPartitions("shingle")
     return dealt.mapInArrow(run, ", ".join(f"{name} long" for name in names))
 
 
@@ -170,7 +186,7 @@ def _meetings(entries: DataFrame, percent: int) -> DataFrame:
     block = F.struct(
         F.floor(F.log2("n") * 3).alias("size"),  # sets of a block differ by a quarter in size at most
         F.floor(F.col("at") * 20 / F.col("n")).alias("place"),
-        F.pmod(F.xxhash64("key"), F.ceil(F.col("length") / BLOCK)).alias("part"),
+        F.pmod(F.xxhash64("reference", "n", "at"), F.ceil(F.col("length") / BLOCK)).alias("part"),
     )
     blocks = listed.groupBy("shingle", block.alias("block")).agg(
         F.min("n").alias("least"), F.max("n").alias("most"), F.max(F.col("n") - F.col("at")).alias("left"),
@@ -205,28 +221,34 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     plain = docs.select(docs[id_col].alias("id"), docs[text_col].cast("binary").alias("text"))
     texts = plain.select("id", F.xxhash64("text").alias("text_key"), "text")
     signed = durable(_sign(texts, words))
-    smallest = [F.min(name).alias(name) for name in ("text_key", "n", *[f"r{i}" for i in range(RELATIONS)])]
+    smallest = [F.min(name).alias(name) for name in ("text_key", "n", "sketch", "relations")]
     sets = durable(signed.where("n > 0").groupBy("key").agg(*smallest, F.min("id").alias("least")))
 
+    few = lambda found: F.broadcast(found) if found.count() <= BROADCAST_TEXTS else found
+
     def shingles_of(keys: DataFrame) -> DataFrame:
         """The sets themselves, made anew from the texts."""
         wanted = durable(sets.join(keys, "key", "left_semi").select("text_key"))
-        wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_TEXTS else wanted
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
                 found = [shingle_hashes(text, words) for text in batch.column(0).to_pylist()]
                 yield pa.RecordBatch.from_arrays([pa.array(map(set_key, found), pa.int64()), pa.array(map(_signed, found), pa.list_(pa.int64()))], ["key", "shingles"])
 
-        found = texts.join(wanted, "text_key", "left_semi").select("text").mapInArrow(run, "key long, shingles array<long>")
+        found = texts.join(few(wanted), "text_key", "left_semi").select("text").mapInArrow(run, "key long, shingles array<long>")
         return found.groupBy("key").agg(F.any_value("shingles").alias("shingles"))
 
     def compared(pairs: DataFrame) -> DataFrame:
-        """``(a, b, n_a, n_b, common)`` for pairs of sets."""
-        found = durable(shingles_of(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()))
-        one, two = found.toDF("a", "shingles_a"), found.toDF("b", "shingles_b")
+        """``(a, b, n_a, n_b, common)`` for pairs of sets; ``common`` is exact where it can be enough, else a bound."""
+        one, two = (sets.select("key", "n", "sketch").toDF(x, f"n_{x}", f"sketch_{x}") for x in ("a", "b"))
+        differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, bits: n + bits)
+        most = F.least("n_a", "n_b", F.floor((F.col("n_a") + F.col("n_b") - differing) / 2))
+        bounded = durable(pairs.join(one, "a").join(two, "b").select("a", "b", "n_a", "n_b", most.alias("most")))
+        close = bounded.where(_similar(F.col("most"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
+        found = durable(shingles_of(close.select(F.col("a").alias("key")).union(close.select("b")).distinct()))
         common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-        return durable(pairs.join(one, "a").join(two, "b").select("a", "b", F.size("shingles_a").alias("n_a"), F.size("shingles_b").alias("n_b"), common.alias("common")))
+        exact = close.join(found.toDF("a", "shingles_a"), "a").join(found.toDF("b", "shingles_b"), "b").select("a", "b", common.alias("common"))
+        return durable(bounded.join(exact, ["a", "b"], "left").select("a", "b", "n_a", "n_b", F.coalesce("common", "most").alias("common")))
 
     alike = _similar(F.col("common"), F.col("n_a"), F.col("n_b"), percent)
     edges = lambda found: found.where(alike).select(F.col("a").alias("src"), F.col("b").alias("dst"))
@@ -237,7 +259,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return durable(connected_components(nodes, every).toDF("key", "group"))
 
     # Relations: of the sets with the same minimum hash, each looks at the one with the smallest key.
-    under = sets.select("key", F.posexplode(F.array(*[f"r{i}" for i in range(RELATIONS)])).alias("i", "r"))
+    under = sets.select("key", F.posexplode("relations").alias("i", "r"))
     heads = under.groupBy("i", "r").agg(F.min("key").alias("head"), F.max("key").alias("last")).where("head < last")
     related = compared(durable(under.join(heads, ["i", "r"]).where("key != head").select(F.col("key").alias("a"), F.col("head").alias("b")).distinct()))
     first_links = edges(related)
@@ -246,9 +268,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     grouped = groups(first_links)
 
     # The index: pairs of references that stand for all sets they may link.
-    entries = _shared(_first_shingles(texts, words, percent)).join(grouped, "key", "left").join(references.select("key", "reference"), "key", "left")
-    entries = durable(entries.select("shingle", "key", "n", "at", F.coalesce("group", "key").alias("group"), F.coalesce("reference", "key").alias("reference")))
-    met = compared(durable(_meetings(entries, percent)))
+    linked = signed.select("text_key", "key").distinct().join(grouped, "key").join(references.select("key", "reference"), "key", "left")
+    known = few(durable(linked.select("text_key", F.coalesce("reference", "key").alias("reference"), "group")))
+    first = _first_shingles(texts.join(known, "text_key", "left"), words, percent, _frequent(texts, words))
+    met = compared(durable(_meetings(durable(_shared(first)), percent)))
     grouped = groups(first_links, edges(met))
 
     # What is still apart: sets whose references don't decide.
