@@ -33,7 +33,6 @@ from crosslink.operators.graph import connected_components
 from crosslink.session import durable
 
 RELATIONS, MINIMA, ROWS = 20, 24, 6  # under each of 20 values, made of 6 of 24 minimum hashes, sets look for a similar one
-SKETCH = 2_048  # bits
 SAMPLE_TEXTS = 20_000  # texts from which frequent shingles are learned; they only decide the order
 FREQUENT = 20  # texts of the sample that a frequent shingle is in
 SPREAD = 64  # tasks over which the list of a frequent shingle is dealt
@@ -77,12 +76,22 @@ def _similar(common: Column, a: Column, b: Column, percent: int) -> Column:
 def sketch(hashes: np.ndarray) -> np.ndarray:
     """Bits that say whether an odd number of hashes fell on them, as 64-bit words.
 
-    Two sets differ in at least as many hashes as their sketches differ in bits.
+    Two sets differ in at least as many hashes as their sketches differ in bits. There are two to
+    four bits for each hash, a power of two, so that a longer sketch can be folded.
     """
-    odd = np.bincount((hashes % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1
+    bits = max(256, 1 << (2 * len(hashes) - 1).bit_length())
+    odd = np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def differing_bits(a: Column, b: Column) -> Column:
+    """In how many bits two sketches differ at least; nothing is said of sets of very different size."""
+    size = F.least(F.size(a), F.size(b))
+    differ = lambda x, y: x.bitwiseXOR(y)
+    folded = lambda x: F.when(F.size(x) == size, x).when(F.size(x) == 2 * size, F.zip_with(F.slice(x, 1, size), F.slice(x, size + 1, size), differ))
+    return F.coalesce(F.aggregate(F.zip_with(folded(a), folded(b), differ), F.lit(0), lambda n, bits: n + F.bit_count(bits)), F.lit(0))
+
+
 def _relations(hashes: np.ndarray) -> np.ndarray:
     """Values that two sets share the more often the more similar they are."""
     least = np.array([(hashes * odd).min() for odd in _ODD[2 : 2 + MINIMA]])
@@ -240,10 +249,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def compared(pairs: DataFrame) -> DataFrame:
         """``(a, b, n_a, n_b, common)`` for pairs of sets; ``common`` is exact where it can be enough, else a bound."""
-        one, two = (sets.select("key", "n", "sketch").toDF(x, f"n_{x}", f"sketch_{x}") for x in ("a", "b"))
-        differing = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, bits: n + bits)
-        most = F.least("n_a", "n_b", F.floor((F.col("n_a") + F.col("n_b") - differing) / 2))
-        bounded = durable(pairs.join(one, "a").join(two, "b").select("a", "b", "n_a", "n_b", most.alias("most")))
+        pairs = few(durable(pairs))
+        one, two = (sets.select("key", "n", "sketch").toDF(x, f"n_{x}", f"sketch_{x}").join(pairs, x) for x in ("a", "b"))
+        most = F.least("n_a", "n_b", F.floor((F.col("n_a") + F.col("n_b") - differing_bits(F.col("sketch_a"), F.col("sketch_b"))) / 2))
+        bounded = durable(one.join(two, ["a", "b"]).select("a", "b", "n_a", "n_b", most.alias("most")))
         close = bounded.where(_similar(F.col("most"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
         found = durable(shingles_of(close.select(F.col("a").alias("key")).union(close.select("b")).distinct()))
         common = F.size(F.array_intersect("shingles_a", "shingles_b"))
@@ -261,7 +270,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     # Relations: of the sets with the same minimum hash, each looks at the one with the smallest key.
     under = sets.select("key", F.posexplode("relations").alias("i", "r"))
     heads = under.groupBy("i", "r").agg(F.min("key").alias("head"), F.max("key").alias("last")).where("head < last")
-    related = compared(durable(under.join(heads, ["i", "r"]).where("key != head").select(F.col("key").alias("a"), F.col("head").alias("b")).distinct()))
+    related = compared(under.join(few(durable(heads)), ["i", "r"]).where("key != head").select(F.col("key").alias("a"), F.col("head").alias("b")).distinct())
     first_links = edges(related)
     nearest = F.max_by(F.struct(F.col("b").alias("reference"), (F.col("n_a") - F.col("common")).alias("apart")), F.struct("common", "b"))
     references = durable(related.where(alike).groupBy(F.col("a").alias("key")).agg(nearest.alias("r")).select("key", "r.*"))
@@ -271,7 +280,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     linked = signed.select("text_key", "key").distinct().join(grouped, "key").join(references.select("key", "reference"), "key", "left")
     known = few(durable(linked.select("text_key", F.coalesce("reference", "key").alias("reference"), "group")))
     first = _first_shingles(texts.join(known, "text_key", "left"), words, percent, _frequent(texts, words))
-    met = compared(durable(_meetings(durable(_shared(first)), percent)))
+    met = compared(_meetings(durable(_shared(first)), percent))
     grouped = groups(first_links, edges(met))
 
     # What is still apart: sets whose references don't decide.
@@ -282,7 +291,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     mine, theirs = members.toDF("a", "key_a", "n_a", "apart_a"), members.toDF("b", "key_b", "n_b", "apart_b")
     bound = F.least(F.col("common") + F.col("apart_a") + F.col("apart_b"), F.col("n_a"), F.col("n_b"))
     undecided = open_pairs.join(mine, "a").join(theirs, (open_pairs["b"] == theirs["b"]) & _similar(bound, F.col("n_a"), F.col("n_b"), percent))
-    undecided = durable(undecided.where((F.col("key_a") != F.col("a")) | (F.col("key_b") != open_pairs["b"])).select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct())
+    undecided = undecided.where((F.col("key_a") != F.col("a")) | (F.col("key_b") != open_pairs["b"])).select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
     grouped = groups(first_links, edges(met), edges(compared(undecided)))
 
     placed = sets.select("key", "least").join(grouped, "key", "left").withColumn("group", F.coalesce("group", "key"))

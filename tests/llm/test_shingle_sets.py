@@ -6,10 +6,12 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crosslink.llm import shingle_sets
-from crosslink.llm.shingle_sets import similar_documents
+from crosslink.llm.shingle_sets import differing_bits, similar_documents, sketch
 
 
 def _shingles(text):
@@ -69,6 +71,17 @@ def test_same_as_all_pairs(spark, monkeypatch, seed):
     assert _found(spark, rows) == _plain(rows)
 
 
+def test_sketches_bound_the_difference(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for n, m, both in [(5, 3, 1), (130, 125, 100), (120, 140, 90), (900, 1_000, 850), (2_000, 2_100, 10), (10, 5_000, 0), (1, 1, 1)]:
+        hashes = rng.integers(0, 1 << 63, n + m - both, dtype=np.uint64)
+        rows.append((sketch(hashes[:n]).tolist(), sketch(hashes[n - both :]).tolist(), n + m - 2 * both))
+    found = spark.createDataFrame(rows, "a array<long>, b array<long>, differing int").select("differing", differing_bits(F.col("a"), F.col("b")).alias("bits")).collect()
+    assert all(row.bits <= row.differing for row in found)
+    assert sum(row.bits > row.differing / 2 for row in found) >= 3
+
+
 def test_odd_rows(spark):
     long = " ".join(f"w{i}" for i in range(50_000))
     rows = [(1, None), (2, ""), (3, " \n\t"), (4, "one two"), (5, "One\x0btwo"), (6, "one two three four five"), (7, "a b c d e f"), (8, long), (9, long + " end"), (10, "one two"), (10, "x")]
