@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -27,6 +28,8 @@ def corpus(spark, tmp_path):
 
 def test_each_stage_takes_effect(spark, corpus):
     docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    for name in ("number", "row", "spans", "leaked", "text_key", "ledger", "component_id"):
+        docs = docs.withColumn(name, F.lit("own"))
     columns, ids = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, corpus).checkpoint()
@@ -34,8 +37,8 @@ def test_each_stage_takes_effect(spark, corpus):
         ids[name] = sorted(str(r.doc_id) for r in docs.select("doc_id").collect())
     clean = sorted([str(i) for i in range(20)] + ["50", "None"])
     assert ids["quality rules"] == sorted([*clean, "30", "31", "32", "40", "51", "51"])
-    assert ids["near duplicates"] == sorted([*clean, "30", "40", "51"])
-    assert ids["benchmark decontamination"] == ids["secret scan"] == sorted([*clean, "30", "51"])
+    assert ids["near duplicates"] == sorted([*clean, "30", "40", "51", "51"])  # different texts that share an id
+    assert ids["benchmark decontamination"] == ids["secret scan"] == sorted([*clean, "30", "51", "51"])
     text = docs.where("doc_id = 50").first()
     assert "made0up0value" not in text.text and "[credential]" in text.text and text.n_chars == len(text.text)
 
@@ -45,4 +48,26 @@ def test_run(spark, corpus):
         pytest.skip("TOKENIZER_DIR is not set")
     found = corpus_pipeline.run(spark, corpus)
     assert found.columns == ["doc_id", "n_tokens", "ids"]
-    assert found.count() == 24
+    assert found.count() == 25
+
+
+def test_goes_on_after_the_last_finished_stage(spark, corpus, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(name, fail=False):
+        def apply(spark, docs, base):
+            calls.append(name)
+            if fail:
+                raise RuntimeError("stopped")
+            return docs.withColumn(name, F.lit(1))
+        return name, apply
+
+    out = f"{tmp_path}/out"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("a"), stage("b"), stage("c", fail=True)])
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, corpus, out)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("a"), stage("b"), stage("c")])
+    found = corpus_pipeline.run(spark, corpus, out)
+    assert calls == ["a", "b", "c", "c"]
+    assert found.columns[-3:] == ["a", "b", "c"] and found.count() == spark.read.parquet(f"{corpus}/documents.parquet").count()
+    assert not os.path.exists(f"{out}/0")
