@@ -100,6 +100,11 @@ def _relations(hashes: np.ndarray) -> np.ndarray:
     return _signed(((least ^ least >> np.uint64(31))[chosen] * _ODD[30 : 30 + ROWS]).sum(axis=1, dtype=np.uint64))
 
 
+def _most_common() -> Column:
+    """What two sets have in common at most, by sizes and sketches (n_a, n_b, sketch_a, sketch_b)."""
+    return F.least("n_a", "n_b", F.floor((F.col("n_a") + F.col("n_b") - differing_bits(F.col("sketch_a"), F.col("sketch_b"))) / 2))
+
+
 def _sign(texts: DataFrame, words: int) -> DataFrame:
     """``(id, text_key, n, key, sketch, relations)``: size, identity, sketch and relation values of each text's set."""
 
@@ -251,8 +256,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         """``(a, b, n_a, n_b, common)`` for pairs of sets; ``common`` is exact where it can be enough, else a bound."""
         pairs = few(durable(pairs))
         one, two = (sets.select("key", "n", "sketch").toDF(x, f"n_{x}", f"sketch_{x}").join(pairs, x) for x in ("a", "b"))
-        most = F.least("n_a", "n_b", F.floor((F.col("n_a") + F.col("n_b") - differing_bits(F.col("sketch_a"), F.col("sketch_b"))) / 2))
-        bounded = durable(one.join(two, ["a", "b"]).select("a", "b", "n_a", "n_b", most.alias("most")))
+        bounded = durable(one.join(two, ["a", "b"]).select("a", "b", "n_a", "n_b", _most_common().alias("most")))
         close = bounded.where(_similar(F.col("most"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
         found = durable(shingles_of(close.select(F.col("a").alias("key")).union(close.select("b")).distinct()))
         common = F.size(F.array_intersect("shingles_a", "shingles_b"))
@@ -287,10 +291,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     group_of = lambda name: grouped.toDF(name, f"group_{name}")
     apart = F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
     open_pairs = durable(met.where(~alike).join(group_of("a"), "a", "left").join(group_of("b"), "b", "left").where(apart).select("a", "b", "common"))
-    members = sets.join(references, "key", "left").select(F.coalesce("reference", "key").alias("reference"), "key", "n", F.coalesce("apart", F.lit(0)).alias("apart"))
-    mine, theirs = members.toDF("a", "key_a", "n_a", "apart_a"), members.toDF("b", "key_b", "n_b", "apart_b")
-    bound = F.least(F.col("common") + F.col("apart_a") + F.col("apart_b"), F.col("n_a"), F.col("n_b"))
-    undecided = open_pairs.join(mine, "a").join(theirs, (open_pairs["b"] == theirs["b"]) & _similar(bound, F.col("n_a"), F.col("n_b"), percent))
+    members = sets.join(references, "key", "left").select(F.coalesce("reference", "key").alias("reference"), "key", "n", F.coalesce("apart", F.lit(0)).alias("apart"), "sketch")
+    mine, theirs = (members.toDF(x, *[f"{name}_{x}" for name in members.columns[1:]]) for x in ("a", "b"))
+    bound = F.least(F.col("common") + F.col("apart_a") + F.col("apart_b"), "n_a", "n_b")
+    may_link = _similar(bound, F.col("n_a"), F.col("n_b"), percent) & _similar(_most_common(), F.col("n_a"), F.col("n_b"), percent)
+    undecided = open_pairs.join(mine, "a").join(theirs, (open_pairs["b"] == theirs["b"]) & may_link)
     undecided = undecided.where((F.col("key_a") != F.col("a")) | (F.col("key_b") != open_pairs["b"])).select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
     grouped = groups(first_links, edges(met), edges(compared(undecided)))
 
