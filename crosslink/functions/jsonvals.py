@@ -58,11 +58,6 @@ def as_bigint(v: Column) -> Column:
     )
 
 
-def as_json_text(v: Column) -> Column:
-    """Canonical JSON text of a value (sorted keys, normalized numbers); JSON null gives SQL null."""
-    return F.when(v.isNotNull() & ~F.is_variant_null(v), F.to_json(v))
-
-
 def array_items(v: Column) -> Column:
     """The elements of a JSON array as array<variant>; null when not an array."""
     return F.when(kind(v) == "array", F.variant_get(v, "$", "array<variant>"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"^-?[0-9]+$"
+_DECIMAL = r"^-?[0-9]+\z"
 
 
 def numeric_id(id_col: Column | str) -> Column:

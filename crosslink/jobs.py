@@ -7,6 +7,7 @@ it needs from ``base`` and returns a DataFrame; nothing is collected.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from crosslink.plans import board, crawls, history, incremental, link, listing,
 from crosslink.session import scratch_dir
 from crosslink.sources import pages
 from crosslink.sources.snapshots import read_snapshot_json, stored_bytes, write_json_lines, write_snapshot
+from crosslink.sources.store import PageStore, read_or_empty
 from crosslink.streaming import landings as landing_streams
 from crosslink.streaming import stores
 
@@ -383,7 +385,7 @@ def listing_crawl_ingest(spark: SparkSession, base: str, out: str | None = None)
     """
     land = _landings(spark, base, pages.LISTING)
     folder = out or scratch_dir(spark, "listing_crawl_ingest")
-    rows = pages.listing_page_events(land.pages, land.used)
+    rows = pages.listing_page_events(land.elements())
     write_snapshot(rows, folder, "listing_events", keep=pages.LISTING_INGEST_COLUMNS)
     _incomplete_report(land.progress).write.mode("overwrite").parquet(f"{folder}/incomplete_crawls")
     land.quarantine(("ok", "empty")).write.mode("overwrite").parquet(f"{folder}/quarantine")
@@ -398,7 +400,7 @@ def board_crawl_ingest(spark: SparkSession, base: str, out: str | None = None) -
     """
     land = _landings(spark, base, pages.BOARD)
     folder = out or scratch_dir(spark, "board_crawl_ingest")
-    active = pages.board_page_markets(land.pages, land.used).where(F.col("status") == board.ACTIVE_STATUS)
+    active = pages.board_page_markets(land.elements()).where(F.col("status") == board.ACTIVE_STATUS)
     write_snapshot(active, folder, "board_markets", keep=pages.BOARD_INGEST_COLUMNS)
     _incomplete_report(land.progress).write.mode("overwrite").parquet(f"{folder}/incomplete_crawls")
     land.quarantine(("ok",)).write.mode("overwrite").parquet(f"{folder}/quarantine")
@@ -415,7 +417,7 @@ def board_price_history(spark: SparkSession, base: str, out: str | None = None)
 def board_absent_defaults(spark: SparkSession, base: str) -> DataFrame:
     """Every market of the used board pages with the venue's defaults for absent keys."""
     land = _landings(spark, base, pages.BOARD)
-    return pages.board_page_markets(land.pages, land.used).select(
+    return pages.board_page_markets(land.elements()).select(
         "crawl_id", "page_no", "event_pos", "market_pos", "title", "event_ticker", "category", "volume"
     )
 
@@ -423,19 +425,35 @@ def board_absent_defaults(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- nightly run
 
 
-def _nightly_inputs(spark: SparkSession, base: str) -> nightly.NightlyInputs:
-    lp, bp = _read(spark, base, T.LISTING_PAGES, T.BOARD_PAGES)
-    return nightly.NightlyInputs(lp, bp)
+def _nightly_inputs(spark: SparkSession, base: str, store: str | None = None) -> nightly.NightlyInputs:
+    if store is None:
+        return nightly.NightlyInputs(_landings(spark, base, pages.LISTING), _landings(spark, base, pages.BOARD))
+    found = []
+    for venue, table in ((pages.LISTING, T.LISTING_PAGES), (pages.BOARD, T.BOARD_PAGES)):
+        kept = PageStore(spark, store, venue)
+        kept.add(T.load(spark, base, table), uuid.uuid4().hex)
+        found.append(kept.landings())
+    return nightly.NightlyInputs(*found)
 
 
-def nightly_snapshot(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Ingest each venue's newest complete crawl, link by stored vectors and save the three tables."""
+def _vector_linker(spark: SparkSession, base: str):
     lv, mv = _read(spark, base, T.LISTING_VECTORS, T.MARKET_VECTORS)
+    return lambda active, opened: link.link_by_vectors(active, opened, lv, mv, order=nightly.FEED_ORDER)
 
-    def linker(active, opened):
-        return link.link_by_vectors(active, opened, lv, mv, order=nightly.FEED_ORDER)
 
-    return nightly.run_nightly(spark, _nightly_inputs(spark, base), linker, out or scratch_dir(spark, "nightly_snapshot"))
+def nightly_snapshot(spark: SparkSession, base: str, out: str | None = None, store: str | None = None) -> DataFrame:
+    """Ingest each venue's newest complete crawl, link by stored vectors and save the three tables.
+
+    With a ``store`` folder that runs share, each run reads only the pages that landed since.
+    """
+    folder = out or scratch_dir(spark, "nightly_snapshot")
+    return nightly.run_nightly(spark, _nightly_inputs(spark, base, store), _vector_linker(spark, base), folder)
+
+
+def nightly_runs(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The nightly job date after date as pages landed, and what every run published."""
+    lp, bp = _read(spark, base, T.LISTING_PAGES, T.BOARD_PAGES)
+    return nightly.run_by_date(spark, lp, bp, _vector_linker(spark, base), out or scratch_dir(spark, "nightly_runs"))
 
 
 def nightly_snapshot_hashed(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -518,13 +536,13 @@ def listing_drift_repeats(spark: SparkSession, base: str) -> DataFrame:
 def listing_key_profile(spark: SparkSession, base: str) -> DataFrame:
     """Which top-level keys the listing feed's events carry, how often null, and their JSON types."""
     land = _landings(spark, base, pages.LISTING)
-    return pages.key_profile(pages.listing_page_events(land.pages, land.used, open_only=False))
+    return pages.key_profile(pages.listing_page_events(land.elements(), open_only=False))
 
 
 def listing_records_infer(spark: SparkSession, base: str) -> DataFrame:
     """The listing feed's events as a table whose columns are the union of all served keys."""
     land = _landings(spark, base, pages.LISTING)
-    return pages.infer_records(pages.listing_page_events(land.pages, land.used, open_only=False))
+    return pages.infer_records(pages.listing_page_events(land.elements(), open_only=False))
 
 
 def listing_snapshot_write(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -565,6 +583,19 @@ def link_backfill(spark: SparkSession, base: str, out: str | None = None) -> Dat
     return history.link_backfill(spark, lp, bp, lv, mv, out or scratch_dir(spark, "link_backfill"))
 
 
+def link_change_feed(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """What each board crawl adds to and removes from the link table, one partition per board crawl.
+
+    Writing the changes of a board crawl again replaces its partition.
+    """
+    folder = out or scratch_dir(spark, "link_change_feed")
+    rows = link_backfill(spark, base, folder)
+    changes = history.link_changes(_landings(spark, base, pages.BOARD), spark.read.parquet(f"{folder}/pairs"), rows)
+    path, schema = f"{folder}/changes", f"board_crawl_id bigint, prev_board_crawl_id bigint, {link.LINK_SCHEMA}, n_change bigint"
+    changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("board_crawl_id").parquet(path)
+    return read_or_empty(spark, path, schema)
+
+
 # ---------------------------------------------------------------- streams
 
 

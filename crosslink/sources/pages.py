@@ -4,28 +4,36 @@ Each nightly crawl walks a venue's feed page by page and lands every HTTP attemp
 row (``page_id``, ``crawl_id``, ``page_no``, ``fetched_at``, ``http_status``, ``body``).
 Attempts fail, repeat and arrive out of order, so ingestion goes in three steps:
 
-1. **audit** - classify each landing from its status and body and mark the one landing
-   accepted per (crawl, page). Only a handful of small columns leave this step; bodies are
-   parsed where they lie and never shuffled for it.
+1. **facts and audit** - classify each landing from its status and body, then mark the one
+   landing accepted per (crawl, page). Only a handful of small columns leave this step;
+   bodies are parsed where they lie and never shuffled for it.
 2. **progress** - per crawl, find the page that ends it and the first page that never
    landed well; together they give the pages a crawl may use. Gaps are found with an
    anti join and a grouped minimum, so a crawl with millions of pages is spread over many
    tasks instead of being sorted in one.
 3. **events** - the bodies of the used pages are joined back by ``page_id`` (a broadcast
-   when the id list is small, a shuffle join otherwise) and their event arrays exploded.
+   when the id list is small, a shuffle join otherwise) and cut into their events.
 
 Bodies are parsed with ``try_parse_json`` into VARIANT, so absent keys (SQL null) stay
-distinguishable from JSON nulls, and numbers that arrive quoted can be read either way.
+distinguishable from JSON nulls, and numbers that arrive quoted can be read either way. It
+refuses some valid JSON: objects with a repeated key and very large documents. Bodies that
+it refuses are read a second time by :mod:`crosslink.sources.plain_json`, event by event.
+
+:class:`crosslink.sources.store.PageStore` keeps facts and events, so that later runs read
+only what has landed since.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosslink.functions.jsonvals import as_bigint, as_bool, as_double, as_json_text, as_scalar_text, as_text, field, kind
+from crosslink.functions.jsonvals import as_bigint, as_bool, as_double, as_scalar_text, as_text, field, kind
 from crosslink.functions.time import parse_instant
 from crosslink.session import durable
+from crosslink.sources import plain_json
 
 LISTING = "listing"
 BOARD = "board"
@@ -53,81 +61,79 @@ def _parsed(pages: DataFrame) -> DataFrame:
     return pages.withColumn("_w", wrapped).select(
         *LANDING_KEYS, "fetched_at", "http_status",
         F.when(F.variant_get("_w", "$[1]", "variant").isNull(), F.variant_get("_w", "$[0]", "variant")).alias("_j"),
-        _top_kind(F.col("body")).alias("_k"),
+        _top_kind(F.col("body")).alias("_k"), F.col("body").isNotNull().alias("_full"),
     )
 
 
-def _accept(audit: DataFrame, eligible: Column) -> DataFrame:
-    """Mark the latest eligible landing per (crawl, page), then the smallest page_id."""
-    w = Window.partitionBy("crawl_id", "page_no").orderBy(
-        (~eligible).asc(), F.col("fetched_at").desc(), F.col("page_id").asc()
-    )
-    return audit.withColumn("accepted", eligible & (F.row_number().over(w) == 1))
+UNREAD = "unread"  # a body that has to be looked at a second time
+SHAPE = ["kind", "n", "has_error", "has_events", "has_cursor", "open_cursor"]
 
 
-def audit_listing_pages(pages: DataFrame) -> DataFrame:
-    """One row per listing landing: verdict, array length and whether it is the accepted one.
-
-    Verdicts: ``http_error`` (status not 200), ``bad_json`` (null or unparsable body),
-    ``wrong_shape`` (not an array), ``empty`` (``[]``, the end of a crawl) and ``ok``.
-    """
-    p = _parsed(pages)
-    n = F.array_size(F.try_variant_get("_j", "$", "array<variant>"))
-    verdict = (
-        F.when(F.col("http_status") != 200, F.lit("http_error"))
-        .when(F.col("_j").isNull(), F.lit("bad_json"))
-        .when(F.col("_k") != "array", F.lit("wrong_shape"))
-        .when(n == 0, F.lit("empty"))
-        .otherwise(F.lit("ok"))
-    )
-    a = p.select(*LANDING_KEYS, "fetched_at", verdict.alias("verdict"), n.cast("int").alias("_n"))
-    a = a.select(
+def _verdicts(looks: DataFrame, venue: str) -> DataFrame:
+    """Facts of landings from their status and the shape of their JSON (``kind`` is null for none)."""
+    kind_, n = F.col("kind"), F.col("n").cast("int")
+    verdict = F.when(F.col("http_status") != 200, F.lit("http_error")).when(kind_ == UNREAD, F.lit(UNREAD)).when(kind_.isNull(), F.lit("bad_json"))
+    if venue == LISTING:
+        verdict = verdict.when(kind_ != "array", F.lit("wrong_shape")).when(n == 0, F.lit("empty")).otherwise(F.lit("ok"))
+        counted, last = F.col("verdict").isin("ok", "empty"), F.lit(None).cast("boolean")
+    else:
+        verdict = (
+            verdict.when(kind_ != "object", F.lit("wrong_shape"))
+            .when(F.col("has_error"), F.lit("error_body"))
+            .when(~F.col("has_events") & ~F.col("has_cursor"), F.lit("no_keys"))
+            .otherwise(F.lit("ok"))
+        )
+        counted, last = F.col("verdict") == "ok", ~F.col("open_cursor")
+    judged = looks.withColumn("verdict", verdict)
+    return judged.select(
         *LANDING_KEYS, "fetched_at", "verdict",
-        F.when(F.col("verdict").isin("ok", "empty"), F.col("_n")).alias("n_events"),
+        F.when(counted, n).alias("n_events"), F.when(counted, last).alias("is_last"), "plain",
     )
-    a = _accept(a, F.col("verdict").isin("ok", "empty"))
-    return a.withColumn("ends_crawl", F.col("accepted") & (F.col("verdict") == "empty"))
 
 
-def audit_board_pages(pages: DataFrame) -> DataFrame:
-    """One row per board landing: verdict, event count, last-page flag and acceptance.
+def page_facts(pages: DataFrame, venue: str) -> DataFrame:
+    """One row per landing: verdict, number of events, last-page flag and how its body is read.
 
-    Verdicts: ``http_error``, ``bad_json``, ``wrong_shape`` (not an object), ``error_body``
-    (has an ``error`` key), ``no_keys`` (neither ``events`` nor ``cursor``) and ``ok``. A
-    page is the last when its cursor is absent, null or empty.
+    Listing verdicts: ``http_error`` (status not 200), ``bad_json`` (null or unparsable body),
+    ``wrong_shape`` (not an array), ``empty`` (``[]``, the end of a crawl) and ``ok``. Board
+    verdicts: ``http_error``, ``bad_json``, ``wrong_shape`` (not an object), ``error_body`` (has an
+    ``error`` key), ``no_keys`` (neither ``events`` nor ``cursor``) and ``ok``. A board page is the
+    last when its cursor is absent, null or empty. ``plain`` marks bodies that only the second
+    reader understands. The result is checkpointed; a row depends on its landing alone.
     """
-    p = _parsed(pages)
-    events = field(F.col("_j"), "events")
-    cursor = field(F.col("_j"), "cursor")
-    is_object = F.col("_k") == "object"
-    verdict = (
-        F.when(F.col("http_status") != 200, F.lit("http_error"))
-        .when(F.col("_j").isNull(), F.lit("bad_json"))
-        .when(~is_object, F.lit("wrong_shape"))
-        .when(field(F.col("_j"), "error").isNotNull(), F.lit("error_body"))
-        .when(events.isNull() & cursor.isNull(), F.lit("no_keys"))
-        .otherwise(F.lit("ok"))
-    )
-    last = cursor.isNull() | F.is_variant_null(cursor) | (F.coalesce(as_text(cursor), F.lit("x")) == "")
-    n = F.coalesce(F.array_size(F.try_variant_get(events, "$", "array<variant>")), F.lit(0))
-    a = p.select(
-        *LANDING_KEYS, "fetched_at", verdict.alias("verdict"),
-        F.when(is_object, n).cast("int").alias("_n"),
-        F.when(is_object, last).alias("_last"),
-    )
-    a = a.select(
-        *LANDING_KEYS, "fetched_at", "verdict",
-        F.when(F.col("verdict") == "ok", F.col("_n")).alias("n_events"),
-        F.when(F.col("verdict") == "ok", F.col("_last")).alias("is_last"),
-    )
-    a = _accept(a, F.col("verdict") == "ok")
-    return a.withColumn("ends_crawl", F.col("accepted") & F.col("is_last"))
+    p, whole = _parsed(pages), F.col("_j")
+    cursor, events = field(whole, "cursor"), field(whole, "events")
+    listed = whole if venue == LISTING else events
+    shape = {
+        "kind": F.when(whole.isNotNull(), F.col("_k")).when(F.col("_full"), F.lit(UNREAD)),
+        "n": F.coalesce(F.array_size(F.try_variant_get(listed, "$", "array<variant>")), F.lit(0)),
+        "has_error": field(whole, "error").isNotNull(),
+        "has_events": events.isNotNull(),
+        "has_cursor": cursor.isNotNull(),
+        "open_cursor": cursor.isNotNull() & ~F.is_variant_null(cursor) & (F.coalesce(as_text(cursor), F.lit("x")) != ""),
+    }
+    landing = [*LANDING_KEYS, "fetched_at", "http_status"]
+    first = durable(_verdicts(p.select(*landing, *[column.alias(name) for name, column in shape.items()], F.lit(False).alias("plain")), venue))
+    unread = first.where(F.col("verdict") == UNREAD).select("page_id")
+    if unread.isEmpty():
+        return first
+    again = plain_json.shapes(pages.join(unread, "page_id", "left_semi"), [*landing], SHAPE).withColumn("plain", F.lit(True))
+    return durable(first.where(F.col("verdict") != UNREAD).unionByName(_verdicts(again, venue)))
+
+
+def accept(facts: DataFrame, venue: str) -> DataFrame:
+    """Mark the landing accepted for each (crawl, page): the latest good one, then the smallest page_id."""
+    eligible = F.col("verdict").isin("ok", "empty") if venue == LISTING else F.col("verdict") == "ok"
+    w = Window.partitionBy("crawl_id", "page_no").orderBy((~eligible).asc(), F.col("fetched_at").desc(), F.col("page_id").asc())
+    accepted = facts.withColumn("accepted", eligible & (F.row_number().over(w) == 1))
+    ends = F.col("verdict") == "empty" if venue == LISTING else F.col("is_last")
+    return accepted.withColumn("ends_crawl", F.col("accepted") & ends)
 
 
 def crawl_progress(audit: DataFrame, venue: str) -> DataFrame:
     """Per crawl: end page, first gap, pages used, completeness, events and landings.
 
-    ``audit`` comes from :func:`audit_listing_pages` or :func:`audit_board_pages`. A listing
+    ``audit`` comes from :func:`accept`. A listing
     crawl uses the pages before its end page (the ``[]`` page adds nothing); a board crawl
     uses pages up to and including its last page. Without an end page, or past a gap, a
     crawl uses its leading run of accepted pages. ``used_below`` is the exclusive page
@@ -167,18 +173,23 @@ def crawl_progress(audit: DataFrame, venue: str) -> DataFrame:
 
 
 def used_landings(audit: DataFrame, progress: DataFrame) -> DataFrame:
-    """(page_id, crawl_id, page_no) of the accepted landings each crawl uses."""
-    acc = audit.where("accepted").select(*LANDING_KEYS)
+    """(page_id, crawl_id, page_no, plain) of the accepted landings each crawl uses."""
+    acc = audit.where("accepted").select(*LANDING_KEYS, "plain")
     bounds = progress.select("crawl_id", "used_below")
     return acc.join(bounds, "crawl_id").where(
         (F.col("page_no") >= 0) & (F.col("page_no") < F.col("used_below"))
-    ).select(*LANDING_KEYS)
+    ).select(*LANDING_KEYS, "plain")
 
 
-def _used_bodies(pages: DataFrame, used: DataFrame) -> DataFrame:
-    """The used landings' parsed bodies: (crawl_id, page_no, _j)."""
-    picked = pages.select("page_id", "body").join(used, "page_id")
-    return picked.select("crawl_id", "page_no", F.try_parse_json("body").alias("_j"))
+def page_elements(pages: DataFrame, used: DataFrame, venue: str, second_reader: bool) -> DataFrame:
+    """Each event of the used landings as VARIANT: ``(page_id, crawl_id, page_no, event_pos, e)``."""
+    picked = lambda plain: pages.select("page_id", "body").join(used.where(F.col("plain") == plain).drop("plain"), "page_id")
+    whole = F.try_parse_json("body")
+    listed = F.try_variant_get(whole if venue == LISTING else field(whole, "events"), "$", "array<variant>")
+    found = picked(False).select(*LANDING_KEYS, F.posexplode(listed).alias("event_pos", "e"))
+    if not second_reader:
+        return found
+    return found.union(plain_json.elements(picked(True), LANDING_KEYS).select(*LANDING_KEYS, "event_pos", F.try_parse_json("event").alias("e")))
 
 
 # ---------------------------------------------------------------- listing page events
@@ -212,20 +223,15 @@ LISTING_INGEST_COLUMNS = [
 ]
 
 
-def listing_page_events(pages: DataFrame, used: DataFrame, open_only: bool = True) -> DataFrame:
-    """Events of the used listing pages, one row per array element, repeats kept.
+def listing_page_events(elements: DataFrame, open_only: bool = True) -> DataFrame:
+    """Events of listing pages from their ``elements``, one row each, repeats kept.
 
     With ``open_only`` only elements that are objects with ``closed`` exactly false are
-    kept. Besides the slim ingest columns the rows carry ``slug``, the typed ``markets``
-    list for linking and ``_e``, the element itself as VARIANT.
+    kept. Besides the slim ingest columns, with ``tags`` as served, the rows carry ``slug``, the
+    typed ``markets`` list for linking and ``_e``, the element itself as VARIANT.
     """
-    bodies = _used_bodies(pages, used)
-    exploded = bodies.select(
-        "crawl_id", "page_no",
-        F.posexplode(F.try_variant_get("_j", "$", "array<variant>")).alias("event_pos", "e"),
-    )
     closed = field(F.col("e"), "closed")
-    kept = exploded.where((kind(closed) == "boolean") & ~as_bool(closed)) if open_only else exploded
+    kept = elements.where((kind(closed) == "boolean") & ~as_bool(closed)) if open_only else elements
     e = F.col("e")
     return kept.select(
         "crawl_id", "page_no", F.col("event_pos").cast("int").alias("event_pos"),
@@ -240,7 +246,7 @@ def listing_page_events(pages: DataFrame, used: DataFrame, open_only: bool = Tru
         as_bool(field(e, "active")).alias("active"),
         as_bool(closed).alias("closed"),
         as_text(field(e, "category")).alias("category"),
-        as_json_text(field(e, "tags")).alias("tags"),
+        F.when(~F.is_variant_null(field(e, "tags")), field(e, "tags")).alias("tags"),
         _listing_markets(field(e, "markets")).alias("markets"),
         e.alias("_e"),
     )
@@ -258,20 +264,15 @@ def _defaulted_volume(v: Column) -> Column:
     return F.when(v.isNull(), F.lit(0).cast("bigint")).otherwise(as_bigint(v))
 
 
-def board_page_markets(pages: DataFrame, used: DataFrame) -> DataFrame:
-    """Every market of every event on the used board pages, before any status filter.
+def board_page_markets(elements: DataFrame) -> DataFrame:
+    """Every market of every event on board pages, from the pages' ``elements``, before any status filter.
 
     Absent event ``title``/``event_ticker``/``category`` become '' and an absent market
     ``volume`` 0, as the venue's client does; explicit nulls stay null. Expiration strings
     are parsed to UTC timestamps.
     """
-    bodies = _used_bodies(pages, used)
-    events = bodies.select(
-        "crawl_id", "page_no",
-        F.posexplode(F.try_variant_get(field(F.col("_j"), "events"), "$", "array<variant>")).alias("event_pos", "e"),
-    )
     e = F.col("e")
-    markets = events.select(
+    markets = elements.select(
         "crawl_id", "page_no", "event_pos",
         _defaulted_text(field(e, "title")).alias("title"),
         _defaulted_text(field(e, "event_ticker")).alias("event_ticker"),
@@ -314,21 +315,32 @@ BOARD_INGEST_COLUMNS = [
 class Landings:
     """Audit, crawl progress and used pages of one venue's landed pages."""
 
-    def __init__(self, pages: DataFrame, venue: str):
+    def __init__(self, pages: DataFrame | None, venue: str, facts: DataFrame | None = None, stored: DataFrame | None = None):
         """Audit and crawl progress are computed once and checkpointed.
 
         Both are small (one row per landing, one per crawl, no bodies) and every later
         step reads them several times; checkpointing keeps bodies from being parsed again
         for each use and cuts the lineage, so a lost executor does not force the whole
-        audit to be recomputed.
+        audit to be recomputed. A store passes the ``facts`` and events it has kept.
         """
         self.pages = pages
         self.venue = venue
-        audit = audit_listing_pages(pages) if venue == LISTING else audit_board_pages(pages)
-        self.audit = durable(audit)
+        self.stored = stored
+        self.audit = durable(accept(page_facts(pages, venue) if facts is None else facts, venue))
         self.progress = durable(crawl_progress(self.audit, venue))
         self.used = used_landings(self.audit, self.progress)
 
+    def elements(self, used: DataFrame | None = None) -> DataFrame:
+        """The events of the used landings, or of those given, as :func:`page_elements` has them."""
+        used = self.used if used is None else used
+        if self.stored is not None:
+            return self.stored.join(used.select("page_id"), "page_id", "left_semi")
+        return page_elements(self.pages, used, self.venue, not self.audit.where("accepted and plain").isEmpty())
+
+    def starts(self) -> DataFrame:
+        """(crawl_id, started_at): the earliest landing of each crawl, whatever its status."""
+        return self.audit.groupBy("crawl_id").agg(F.min("fetched_at").alias("started_at"))
+
     def latest_complete(self) -> DataFrame:
         """The complete crawl with the largest crawl_id (zero or one row)."""
         best = self.progress.where("complete").agg(F.max("crawl_id").alias("crawl_id"))
@@ -348,10 +360,7 @@ def latest_complete_crawls(listing: Landings, board: Landings) -> DataFrame:
     parts = []
     for land in (listing, board):
         pick = land.latest_complete().select("venue", "crawl_id", "pages_used", "events")
-        started = land.pages.join(pick.select("crawl_id"), "crawl_id").groupBy("crawl_id").agg(
-            F.min("fetched_at").alias("started_at")
-        )
-        parts.append(pick.join(started, "crawl_id").select("venue", "crawl_id", "started_at", "pages_used", "events"))
+        parts.append(pick.join(land.starts(), "crawl_id").select("venue", "crawl_id", "started_at", "pages_used", "events"))
     return parts[0].unionByName(parts[1])
 
 
@@ -382,6 +391,6 @@ def infer_records(events: DataFrame) -> DataFrame:
     schema = objects.agg(F.schema_of_variant_agg("_e").alias("s")).first()["s"]
     if not schema or not schema.startswith("OBJECT<"):
         return objects.select("crawl_id", "page_no", "event_pos")
-    ddl = schema.replace("OBJECT<", "STRUCT<")
+    ddl = re.sub(r"\bVOID(?=[,>])", "STRING", schema.replace("OBJECT<", "STRUCT<"))  # keys that only hold null
     typed = objects.select("crawl_id", "page_no", "event_pos", F.try_variant_get("_e", "$", ddl).alias("r"))
     return typed.select("crawl_id", "page_no", "event_pos", "r.*")

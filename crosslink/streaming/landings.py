@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from crosslink.plans import crawls
 from crosslink.sources import pages as P
+from crosslink.sources.snapshots import nested_as_json
 
 PAGE_SCHEMA = {
     P.LISTING: "page_id bigint, crawl_id bigint, page_no bigint, request_offset bigint, fetched_at timestamp, http_status int, body string",
@@ -157,7 +158,7 @@ def board_ingest_stream(spark: SparkSession, base: str, folder: str) -> DataFram
     versions = CrawlVersions(spark, f"{folder}/markets", BOARD_ROWS_SCHEMA)
 
     def recompute(land: P.Landings, touched: list[int], batch_id: int) -> None:
-        rows = P.board_page_markets(land.pages, land.used).where(F.col("status") == "active")
+        rows = P.board_page_markets(land.elements()).where(F.col("status") == "active")
         versions.write(rows.select(*P.BOARD_INGEST_COLUMNS), touched, batch_id)
 
     stream_pages(spark, base, P.BOARD, folder, recompute)
@@ -169,8 +170,8 @@ def listing_ingest_stream(spark: SparkSession, base: str, folder: str) -> DataFr
     versions = CrawlVersions(spark, f"{folder}/events", LISTING_ROWS_SCHEMA)
 
     def recompute(land: P.Landings, touched: list[int], batch_id: int) -> None:
-        rows = P.listing_page_events(land.pages, land.used)
-        versions.write(rows.select(*P.LISTING_INGEST_COLUMNS), touched, batch_id)
+        rows = P.listing_page_events(land.elements())
+        versions.write(nested_as_json(rows.select(*P.LISTING_INGEST_COLUMNS)), touched, batch_id)
 
     stream_pages(spark, base, P.LISTING, folder, recompute)
     return versions.current()

@@ -80,6 +80,15 @@ def test_duplicate_landings_and_drift_on_made_up_pages(spark):
     assert drift == {(7, "8"): (2, 0, 1, True)}
 
 
+def test_numbers_count_by_value(spark):
+    one, two = '[{"id": "1", "closed": false, "volume": 100, "x": [1.50, true]}]', '[{"x": [15e-1, true], "volume": 1e2, "closed": false, "id": "1"}]'
+    other = '[{"id": "1", "closed": false, "volume": "100", "x": [1.5, 1]}]'
+    rows = [_landing(1, 1, 0, 0, one), _landing(2, 1, 0, 1, two), _landing(3, 1, 1, 2, two), _landing(4, 1, 2, 3, "[]"), _landing(5, 2, 0, 0, one), _landing(6, 2, 0, 1, other)]
+    land = P.Landings(spark.createDataFrame(rows, SCHEMA), P.LISTING)
+    assert {r.crawl_id: r.agree for r in crawls.duplicate_landings(land, ("ok", "empty")).collect()} == {1: True, 2: False}
+    assert [(r.n_copies, r.differs) for r in crawls.drift_repeats(land).collect()] == [(2, False)]
+
+
 def test_listing_changes_on_made_up_pages(spark):
     land = P.Landings(spark.createDataFrame(LISTING_ROWS, SCHEMA), P.LISTING)
     states = crawls.crawl_states(crawls.listing_rows(land), "id", crawls.LISTING_STATE_FIELDS, crawls.LISTING_FEED)

@@ -27,7 +27,7 @@ def test_category_fill(spark):
 
 def test_price_history(spark, sf_medium):
     land = pages.Landings(tables.load(spark, sf_medium, tables.BOARD_PAGES), pages.BOARD)
-    started = {row.crawl_id: row.started_at for row in crawls.crawl_starts(land.pages).collect()}
+    started = {row.crawl_id: row.started_at for row in land.starts().collect()}
     done = sorted((row.crawl_id for row in land.progress.where("complete").collect()), key=lambda c: (started[c], c))
     assert len(done) > 1
     state = {}
@@ -49,10 +49,12 @@ def test_price_history(spark, sf_medium):
 
 def test_saved_sizes(spark, sf_small, out_dir):
     out = f"{out_dir}/sizes"
-    first, again = (jobs.snapshot_file_sizes(spark, sf_small, out).collect() for _ in range(2))
-    assert sorted(first) == sorted(again)
+    # Sizes can differ a little between writes, as rows may be stored in another order.
+    first, again = ({(r.stage, r.format): r for r in jobs.snapshot_file_sizes(spark, sf_small, out).collect()} for _ in range(2))
+    assert {key: r.n_rows for key, r in first.items()} == {key: r.n_rows for key, r in again.items()}
+    assert all(again[key].n_bytes < 1.5 * r.n_bytes for key, r in first.items())  # overwritten, not added to
     rows = defaultdict(set)
-    for row in first:
+    for row in first.values():
         rows[row.stage].add(row.n_rows)
         assert row.n_bytes > 0
     assert dict(rows) == {row.stage: {row.n_rows} for row in jobs.table_stats(spark, sf_small).collect()}

@@ -13,7 +13,7 @@ from crosslink.functions import jsonvals as J
 from crosslink.functions.time import iso_millis_text, parse_instant, utc_date
 from crosslink.operators.relational import dense_rank_global
 from crosslink.operators.similarity import _best, _Candidates
-from crosslink.sources.pages import audit_listing_pages
+from crosslink.sources.pages import LISTING, page_facts
 
 
 def test_numbers_in_json(spark):
@@ -45,7 +45,7 @@ def test_bodies_with_something_after_their_end(spark):
     bodies = {1: "[]", 2: "[] []", 3: '[{"id": "1"}]<html>', 4: "[] , []", 5: '[{"id": "1"}]', 6: "null", 7: "", 8: None}
     rows = [(i, 1, i, 0, dt.datetime(2026, 1, 1), 200, body) for i, body in bodies.items()]
     pages = spark.createDataFrame(rows, "page_id bigint, crawl_id bigint, page_no bigint, request_offset bigint, fetched_at timestamp, http_status int, body string")
-    found = {r.page_id: r.verdict for r in audit_listing_pages(pages).collect()}
+    found = {r.page_id: r.verdict for r in page_facts(pages, LISTING).collect()}
     assert found == {1: "empty", 2: "bad_json", 3: "bad_json", 4: "bad_json", 5: "ok", 6: "wrong_shape", 7: "bad_json", 8: "bad_json"}
 
 
