@@ -596,6 +596,15 @@ def link_change_feed(spark: SparkSession, base: str, out: str | None = None) ->
     return read_or_empty(spark, path, schema)
 
 
+def linked_price_series(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Both venues' prices of each linked question over time; written as a table and returned."""
+    lv, mv = _read(spark, base, T.LISTING_VECTORS, T.MARKET_VECTORS)
+    series = history.linked_price_series(_landings(spark, base, pages.BOARD), _landings(spark, base, pages.LISTING), lv, mv)
+    path = f"{out or scratch_dir(spark, 'linked_price_series')}/linked_price_series.parquet"
+    series.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- streams
 
 

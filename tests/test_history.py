@@ -118,6 +118,22 @@ def test_winner_changes(spark, landed):
     assert [tuple(r) for r in history.winner_changes(land, winners).collect()] == [(2, 1, "W-1", "10", "12", 1.0)]
 
 
+def test_price_series(spark, landed):
+    quoted = lambda id, bid, ask, **more: _event(id, "t", **{"markets": [{"id": "m", "bestBid": bid, "bestAsk": ask}], **more})
+    listing = [
+        _page(1, 1, 0, 1, 2, [quoted("10", 0.4, "0.5"), quoted("11", 1, 1)]), _page(2, 1, 1, 1, 2, []),
+        _page(3, 2, 0, 2, 2, [quoted("10", 0.1, None, closed=True)]), _page(4, 2, 1, 2, 2, []), _page(5, 3, 0, 2, 3, [quoted("12", 1, 1)]),
+    ]
+    offer = lambda bid, ask, status="active": {"events": [{"markets": [{"ticker": "W-1", "status": status, "yes_bid_dollars": bid, "yes_ask_dollars": ask}]}]}
+    board = [_page(1, 1, 0, 1, 1, offer("0.3", "0.4")), _page(2, 2, 0, 1, 5, offer("0.5", "0.6", "closed")), _page(3, 3, 0, 3, 1, offer("x", "0.6")), _page(4, 4, 0, 4, 1, {"events": [], "cursor": None})]
+    at = lambda day, hour: dt.datetime(2026, 3, day, hour)
+    # Event 12 is only in a crawl that never ended; before the first listing crawl nothing can be compared.
+    assert sorted(tuple(r) for r in jobs.linked_price_series(spark, landed("series", listing, board)).collect()) == [
+        ("W-1", at(1, 2), "10", 1, 1, 0.35, 0.45, -0.1), ("W-1", at(1, 5), "10", 2, 1, 0.55, 0.45, 0.1),
+        ("W-1", at(2, 2), "10", 2, 2, 0.55, None, None), ("W-1", at(3, 1), "10", 3, 2, None, None, None),
+    ]
+
+
 def test_second_reader(spark, monkeypatch):
     twice = '{"id": "1", "id": "2", "closed": false, "title": "é \\ud83d\\ude00", "volume": 1e400}'
     bodies = [f"[{twice}, 5]", '{"a": 1, "a": 2}', '{"a": 1, "a": 2', f'{{"events": [{twice}], "events": null}}', '[{"a": NaN, "a": 1}]', "[]"]

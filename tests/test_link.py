@@ -11,6 +11,8 @@ import datetime as dt
 import pytest
 
 from crosslink.plans import link
+from crosslink.plans.board import board_active_markets
+from crosslink.plans.listing import open_events
 
 MARKET = "struct<id:string,question:string,outcomePrices:string,lastTradePrice:double,bestBid:double,bestAsk:double,volume:string>"
 LISTING = (
@@ -80,3 +82,30 @@ def test_link_by_id_keeps_each_markets_own_price(tables):
         ("MAR-25", "106", 1.0, "m1", "0.3900"), ("MAR-50", "106", 0.8, "m1", "0.0500"),
         ("SNOW-1", "103", 1.0, "m4", "0.0200"), ("JUN-25", "105", 1.0, "m3", "0.6800"),
     }
+
+
+def test_views_of_a_winner_with_two_titles(spark, tables):
+    listing, board, listing_vectors, market_vectors = tables
+    # An event is served twice, under another title the second time.
+    listing = listing.union(spark.createDataFrame([_event("106", "Rates fall", ["m1"]), _event("106", "Rates fall", ["m1"])], LISTING))
+    active, opened = board_active_markets(board), open_events(listing)
+    winners = link.nearest_listing_event(listing, board, listing_vectors, market_vectors)
+    found = sorted((r.feed_pos, r.market_pos, str(r.kalshi_title), str(r.matched_polymarket)) for r in link.gather_matches(active, winners, opened).collect())
+    assert found == [
+        (0, 1, "Rates lower?", "Rate cut"), (0, 1, "Rates lower?", "Rates fall"), (0, 2, "Rates lower?", "Rate cut"), (0, 2, "Rates lower?", "Rates fall"),
+        (1, 0, "Who wins?", "Cup winner"), (2, 0, "None", "None"), (3, 0, "", "Moon landing"), (4, 0, "Rates lower?", "Rate cut"),
+    ]
+    fanout = {(r.ticker, r.winner_id, r.joined_id, r.n_markets) for r in link.title_fanout(winners, opened).collect()}
+    assert {row for row in fanout if row[0] in ("MAR-25", "CUP-A", "MOON-1")} == {
+        ("MAR-25", "106", "106", 2), ("MAR-25", "106", "105", 1), ("MAR-25", "106", "106", 1), ("CUP-A", "104", "104", 0), ("MOON-1", "102", "102", None)
+    }
+    stats = {(r.feed_pos, r.market_pos): (r.n_titles, r.n_rows, r.n_events) for r in link.link_fanout_stats(active, winners, opened).collect()}
+    assert stats == {(0, 1): (2, 4, 2), (0, 2): (2, 4, 2), (1, 0): (1, 0, 0), (2, 0): (1, 1, 1), (3, 0): (1, 0, 0), (4, 0): (1, 2, 2)}
+
+
+def test_reports_over_winners(spark, tables):
+    listing, board, listing_vectors, market_vectors = tables
+    opened, winners = open_events(listing), link.nearest_listing_event(*tables)
+    assert {(r.ticker, r.winner_id, round(r.score, 6)) for r in winners.collect()} == {
+        ("MAR-25", "106", 1.0), ("MAR-50", "106", 0.8), ("CUP-A", "104", 1.0), ("SNOW-1", "103", 1.0), ("MOON-1", "102", 0.8), ("JUN-25", "105", 1.0)
+    }
