@@ -111,4 +111,4 @@ def benchmark_like_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def reply_order(messages: DataFrame) -> DataFrame:
     """Put conversations in reply order by what their messages quote."""
-    return quotations.link_replies(messages)
+    return quotations.in_reply_order(quotations.link_replies(messages))

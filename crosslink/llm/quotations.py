@@ -8,9 +8,10 @@ their quotations the messages then form trees of replies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crosslink.llm.arrays import let
 from crosslink.session import durable
 
 MARKS = r"^(?:[ \t]*>)+"
@@ -26,14 +27,14 @@ def quoted_lines(text: Column) -> Column:
 
 def _paragraphs(lines: Column) -> Column:
     """Neighbouring lines of one level joined into one; a blank line ends a paragraph."""
+    level = lambda i: F.when(F.trim(F.get(lines, i)["line"]) == "", -1).otherwise(F.get(lines, i)["level"])
+    starts = F.filter(F.transform(lines, lambda _, i: i), lambda i: (i == 0) | (level(i) != level(i - 1)))
 
-    def add(done: Column, line: Column) -> Column:
-        level = F.when(F.trim(line["line"]) == "", -1).otherwise(line["level"])
-        last = F.get(done, F.size(done) - 1)
-        longer = F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(level.alias("level"), F.concat(last["line"], line["line"]).alias("line"))))
-        return F.when(last["level"] == level, longer).otherwise(F.concat(done, F.array(F.struct(level.alias("level"), line["line"].alias("line")))))
+    def join(begin: Column, end: Column) -> Column:
+        inside = F.slice(lines, begin + 1, end - begin)
+        return F.struct(F.get(lines, begin)["level"].alias("level"), F.array_join(F.transform(inside, lambda l: l["line"]), "").alias("line"))
 
-    return F.aggregate(lines, F.array().cast("array<struct<level:int,line:string>>"), add)
+    return let(starts, lambda s: F.transform(s, lambda begin, k: join(begin, F.coalesce(F.get(s, k + 1), F.size(lines)))))
 
 
 def _passage(line: Column) -> Column:
@@ -47,19 +48,23 @@ def link_replies(messages: DataFrame, thread_col: str = "conv_id", order_col: st
     Columns: the thread and order columns, ``parent`` (the order of the answered message, null
     if nothing earlier in the thread is quoted), ``root`` and ``depth`` (where the chain of
     replies starts and how far away that is) and ``text`` without quotations. Sorting by thread,
-    root, depth and order gives each conversation with every message after the one it answers.
+    root, depth and order gives each conversation with every message after the one it answers; see
+    :func:`in_reply_order`.
 
-    A line or paragraph that several messages wrote belongs to the first of them. Of messages quoted equally
-    the latest is the parent. Rows with the same thread and order are versions of one message.
+    A line or paragraph that several earlier messages wrote belongs to the latest of them, and of
+    messages quoted equally the latest is the parent. Rows with the same thread and order are versions of one message.
     Rows without a thread or order are linked to nothing and are their own root. A null text is
     read as empty, an empty table gives an empty result, and further columns are left out.
     """
     lines = messages.select(messages[thread_col].alias("thread"), messages[order_col].alias("at"), quoted_lines(messages[text_col]).alias("lines"))
     each = lines.where("thread is not null and at is not null").select("thread", "at", F.explode(F.concat("lines", _paragraphs(F.col("lines")))).alias("l")).where(F.trim("l.line") != "")
     each = each.select("thread", "at", F.col("l.level").alias("level"), _passage(F.col("l.line")).alias("passage"))
-    written = each.where("level = 0").groupBy("thread", "passage").agg(F.min("at").alias("source"))
-    outermost = each.where("level > 0").groupBy("thread", "at", "passage").agg(F.min("level").alias("level"))
-    votes = outermost.join(written, ["thread", "passage"]).where("source < at").groupBy("thread", "at", "source").agg(F.min("level").alias("level"), F.count("*").alias("n"))
+    said = each.groupBy("thread", "at", "passage").agg(F.min(F.when(F.col("level") > 0, F.col("level"))).alias("quoted"), F.min("level").alias("level"))
+    # Each message that wrote a passage comes after those that quote it at the same place in the order.
+    turns = said.select("thread", "passage", "at", F.explode(F.array_compact(F.array(F.when(F.col("quoted") > 0, F.col("quoted")), F.when(F.col("level") == 0, 0)))).alias("level"))
+    earlier = Window.partitionBy("thread", "passage").orderBy("at", F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
+    outermost = turns.withColumn("source", F.max(F.when(F.col("level") == 0, F.col("at"))).over(earlier)).where("level > 0 and source is not null")
+    votes = outermost.groupBy("thread", "at", "source").agg(F.min("level").alias("level"), F.count("*").alias("n"))
     parents = votes.groupBy("thread", "at").agg(F.max_by("source", F.struct(-F.col("level"), "n", "source")).alias("parent"))
     # Every round doubles how far each message has followed its chain, so long chains take few rounds.
     chains = durable(parents.select("thread", "at", "parent", F.col("parent").alias("root"), F.lit(1).alias("depth")))
@@ -76,3 +81,8 @@ def link_replies(messages: DataFrame, thread_col: str = "conv_id", order_col: st
     return lines.select("thread", "at", F.trim(own).alias("text")).join(chains, ["thread", "at"], "left").select(
         F.col("thread").alias(thread_col), F.col("at").alias(order_col), "parent", F.coalesce("root", "at").alias("root"), F.coalesce("depth", F.lit(0)).alias("depth"), "text"
     )
+
+
+def in_reply_order(linked: DataFrame, thread_col: str = "conv_id", order_col: str = "turn") -> DataFrame:
+    """Conversations from what :func:`link_replies` found, each message after the one it answers."""
+    return linked.orderBy(thread_col, "root", "depth", order_col)

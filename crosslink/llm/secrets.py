@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crosslink.llm.arrays import BLOCK, before, let
 from crosslink.session import durable
 
 #: Kind, pattern, which group holds the value, and its least length; in the order that spans of one start take.
@@ -26,13 +27,15 @@ KINDS = (
 ALWAYS = ("assign", "access", "hex")
 COPIED_OWNERS = 3  # a value that so many owners have is an example
 
+SPAN = "struct<start:int,rank:int,end:int,kind:string,value_sha256:string>"
 
-SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
+
+def _further(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
 
 
 def _matches(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
-    """The matches of a pattern as structs with start, end (code points, end exclusive), kind and value."""
-    none = F.array().cast(f"array<{SPAN}>")
+    """The matches of a pattern as structs with start, end (code points, end exclusive), kind and hashed value."""
     # A match lies between two pieces of the text that the pattern splits; their lengths tell where.
     pieces = F.zip_with(
         F.split(text, pattern, -1),
@@ -40,16 +43,20 @@ def _matches(text: Column, rank: int, kind: str, pattern: str, group: int, least
         lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")),
     )
 
-    def place(seen: Column, piece: Column) -> Column:
-        start = seen["at"] + piece["gap"]
-        end = start + F.length(piece["match"])
+    def place(piece: Column, at: Column) -> Column:
         value = F.regexp_extract(piece["match"], pattern, group) if group else piece["match"]
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), value.alias("value"))
-        spans = F.when(piece["match"].isNull(), seen["spans"]).otherwise(F.concat(seen["spans"], F.array(span)))
-        return F.struct(F.coalesce(end, start).alias("at"), spans.alias("spans"))
+        start = at + piece["gap"]
+        return F.struct(
+            start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(piece["match"])).alias("end"), F.lit(kind).alias("kind"),
+            F.when(F.length(value) >= least, F.sha2(value, 256)).alias("value_sha256"),
+        )
 
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), place)["spans"]
-    return F.when(text.rlike(pattern), F.filter(found, lambda s: F.length(s["value"]) >= least)).otherwise(none)
+    def located(cut: Column) -> Column:
+        passed = F.transform(cut, lambda piece: piece["gap"] + F.coalesce(F.length(piece["match"]), F.lit(0)))
+        return F.zip_with(cut, before(passed, lambda n, more: n + more, F.lit(0)), place)
+
+    found = F.filter(let(pieces, located), lambda s: s["value_sha256"].isNotNull())
+    return F.when(text.rlike(pattern), found).otherwise(F.array()).cast(f"array<{SPAN}>")
 
 
 def may_have_secrets(text: Column) -> Column:
@@ -64,10 +71,17 @@ def candidates(docs: DataFrame, text_col: str, *keep: Column) -> DataFrame:
     """
     text = F.coalesce(docs[text_col], F.lit(""))
     kinds = {kind: _matches(F.col("text"), rank, kind, *rest) for rank, (kind, *rest) in enumerate(KINDS)}
-    sure = F.concat(*[kinds[kind] for kind in ALWAYS])
-    parts = docs.select(*keep, text.alias("text")).select("*", sure.alias("sure"), kinds["mixed"].alias("mixed"))
-    apart = lambda m: ~F.exists("sure", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
-    return parts.select("*", F.sort_array(F.concat("sure", F.filter("mixed", apart))).alias("spans")).drop("sure", "mixed")
+    loose = len(ALWAYS)
+
+    def apart(spans: Column) -> Column:
+        """Mixed strings never overlap each other, so the furthest end before and the next start tell."""
+        ends = F.transform(spans, lambda s: F.when(s["rank"] < loose, s["end"]).otherwise(0))
+        after = lambda i: F.get(spans, i + 1)
+        free = lambda s, i, reach: (F.get(reach, i) <= s["start"]) & F.coalesce((after(i)["rank"] == loose) | (after(i)["start"] >= s["end"]), F.lit(True))
+        return let(before(ends, _further, F.lit(0)), lambda reach: F.filter(spans, lambda s, i: (s["rank"] < loose) | free(s, i, reach)))
+
+    parts = docs.select(*keep, text.alias("text")).select("*", F.sort_array(F.concat(*kinds.values())).alias("found"))
+    return parts.select("*", F.when(F.size("found") > 1, let(F.col("found"), apart)).otherwise(F.col("found")).alias("spans")).drop("found")
 
 
 def scan_secrets(
@@ -85,9 +99,7 @@ def scan_secrets(
     """
     who = [docs[id_col].alias("id"), docs[repository_col].alias("repository"), docs[owner_col].alias("owner")]
     rows = durable(candidates(docs, text_col, *who).select(F.monotonically_increasing_id().alias("row"), "id", "repository", "owner", "spans"))
-    found = rows.select("row", "repository", "owner", F.explode("spans").alias("span")).select(
-        "row", "repository", "owner", "span", F.sha2("span.value", 256).alias("value_sha256")
-    )
+    found = rows.select("row", "repository", "owner", F.explode("spans").alias("span")).select("row", "repository", "owner", "span", "span.value_sha256")
     # First one row for each owner and repository of a value, then one for each owner: no step
     # gathers a widely copied value's rows in one place.
     held = found.groupBy("value_sha256", "owner", "repository").agg(F.lit(1).alias("n"))
@@ -111,12 +123,23 @@ def scan_secrets(
 def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by a note of its verdict; overlapping spans become one."""
 
-    def cut(done: Column, span: Column) -> Column:
-        note = F.when(span["verdict"] == "copied", "[example credential]").otherwise("[credential]")
-        between = text.substr(done["at"] + 1, span["start"] - done["at"])
-        return F.struct(
-            F.when(span["start"] >= done["at"], F.concat(done["text"], between, note)).otherwise(done["text"]).alias("text"),
-            F.greatest(done["at"], span["end"]).alias("at"),
-        )
+    def cut(parts: Column) -> Column:
+        """``parts`` has start, end, note and ``reach``, the furthest end before; its last one is the text's end."""
 
-    return F.aggregate(spans, F.struct(F.lit("").alias("text"), F.lit(0).alias("at")), cut, lambda done: F.concat(done["text"], text.substr(done["at"] + 1, F.length(text))))
+        def block(b: Column) -> Column:
+            # Finding a place in a text takes as long as the text before it, so blocks get texts of their own.
+            first, following = F.get(parts, b * BLOCK)["reach"], F.get(parts, F.least((b + 1) * BLOCK, F.size(parts) - 1))
+            own = text.substr(first + 1, F.greatest(following["reach"], following["start"]) - first)
+            piece = lambda t, s: F.when(s["start"] >= s["reach"], F.concat(t.substr(s["reach"] - first + 1, s["start"] - s["reach"]), s["note"])).otherwise("")
+            return let(own, lambda t: F.array_join(F.transform(F.slice(parts, b * BLOCK + 1, F.lit(BLOCK)), lambda s: piece(t, s)), ""))
+
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / BLOCK).cast("int")), block), "")
+
+    note = lambda s: F.when(s["verdict"] == "copied", "[example credential]").otherwise("[credential]")
+    ends = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), note(s).alias("note")))
+    final = F.struct(F.length(text).alias("start"), F.length(text).alias("end"), F.lit("").alias("note"))
+    reached = lambda all_: F.zip_with(
+        all_, before(F.transform(all_, lambda s: s["end"]), _further, F.lit(0)),
+        lambda s, reach: F.struct(s["start"].alias("start"), s["note"].alias("note"), reach.alias("reach")),
+    )
+    return let(let(F.concat(ends, F.array(final)), reached), cut)

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from crosslink.llm.quotations import link_replies
+import random
+import time
+
+from pyspark.sql import functions as F
+
+from crosslink.llm.quotations import in_reply_order, link_replies
 
 
 def test_nested_quotations(spark):
@@ -46,3 +51,52 @@ def test_quotation_wrapped_anew(spark):
     reply = "> a rather long line that a mail\n> program does not leave as it is and a\n> second one that follows it\nyes"
     messages = spark.createDataFrame([(1, 0, said), (1, 1, "something else"), (1, 2, reply)], "conv_id int, turn int, text string")
     assert {(r.turn, r.parent) for r in link_replies(messages).collect()} == {(0, None), (1, None), (2, 0)}
+
+
+def _plain(messages):
+    """Parents by comparing every quoted line with every earlier message; lines are never wrapped."""
+    found = {}
+    for at, text in messages.items():
+        votes = {}
+        quoted = {}
+        for line in text.split("\n"):
+            level = len(line) - len(line.lstrip(">"))
+            if level and line.strip("> "):
+                key = line.strip("> ").lower()
+                quoted[key] = min(level, quoted.get(key, level))
+        for key, level in quoted.items():
+            writers = [other for other, said in messages.items() if other < at and key in [x.lower().strip() for x in said.split("\n") if not x.startswith(">")]]
+            if writers:
+                votes.setdefault(max(writers), []).append(level)
+        best = max(votes, key=lambda m: (-min(votes[m]), len(votes[m]), m), default=None)
+        found[at] = best
+    return found
+
+
+def test_same_as_comparing_all_messages(spark):
+    """Made-up conversations in which short lines such as "Yes." come back; quoted lines stand apart."""
+    rnd = random.Random(8)
+    rows, wanted = [], {}
+    for thread in range(30):
+        messages = {}
+        for at in range(12):
+            quotes = []
+            for other in rnd.sample(sorted(messages), min(len(messages), rnd.randrange(3))):
+                own = [x for x in messages[other].split("\n\n") if not x.startswith(">")]
+                quotes += [">" * rnd.randint(1, 2) + " " + x for x in own if rnd.random() < 0.8]
+            messages[at] = "\n\n".join(quotes + rnd.sample(["Yes.", "No.", "Why?", f"Line {thread} {at}", f"More {at % 3}"], 2))
+        rows += [(thread, at, text) for at, text in messages.items()]
+        wanted |= {(thread, at): parent for at, parent in _plain(messages).items()}
+    found = in_reply_order(link_replies(spark.createDataFrame(rows, "conv_id long, turn long, text string"))).collect()
+    assert {(r.conv_id, r.turn): r.parent for r in found} == wanted
+    place = {(r.conv_id, r.turn): i for i, r in enumerate(found)}
+    assert all(r.parent is None or place[r.conv_id, r.parent] < place[r.conv_id, r.turn] for r in found)
+    assert not any(">" in r.text for r in found)
+
+
+def test_many_lines_in_one_message(spark):
+    lines = spark.createDataFrame([(1, 1, ""), (1, 2, "> ")], "conv_id long, turn long, mark string")
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(100_000)), lambda i: F.concat("mark", F.lit("line "), i.cast("string"))), "\n")
+    started = time.monotonic()
+    assert {r.turn: r.parent for r in link_replies(lines.withColumn("text", text)).collect()} == {1: None, 2: 1}
+    assert time.monotonic() - started < 60

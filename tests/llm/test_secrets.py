@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -60,3 +61,16 @@ def test_long_string_whose_first_digit_comes_late(spark):
     key = "aB" * 80 + "7"
     docs = spark.createDataFrame([("1", f"see {key} here", "a"), ("2", "aB" * 80, "a")], "doc_id string, text string, source string")
     assert {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in scan_secrets(docs).collect()} == {"1": [("mixed", 4, 165)], "2": []}
+
+
+def test_very_many_findings_in_one_text(spark):
+    n, sample = 60_000, f"x token=abcdefgh1 é {MIXED} "
+    docs = spark.createDataFrame([(1, "a", n), (2, "b", 700)], "doc_id long, source string, n int").withColumn("text", F.expr(f"repeat('{sample}', n)"))
+    started = time.monotonic()
+    found = scan_secrets(docs)
+    both = docs.join(found, "doc_id").select("doc_id", F.size("spans").alias("size"), F.element_at("spans", -1).alias("last"), redact(F.col("text"), F.col("spans")).alias("text"))
+    rows = {r.doc_id: r for r in both.collect()}
+    assert time.monotonic() - started < 60
+    for key, times in ((1, n), (2, 700)):
+        assert rows[key].size == 2 * times and rows[key].last.end == len(sample) * times - 1
+        assert rows[key].text == "x [credential] é [credential] " * times
