@@ -24,6 +24,7 @@ from crosslink.session import durable
 
 CONTAINMENT = 0.8
 BANDS = 64
+BROADCAST_CELLS = 5_000_000  # places of hits, 4 bytes each
 
 _GNU = (
     ("GPL-1.0", "General Public License", "1"),
@@ -103,6 +104,9 @@ def _windows(docs: DataFrame, id_col: str, text_col: str, known: DataFrame, cont
         .where(F.col("n") >= F.lit(containment) * F.col("least"))
         .groupBy("id", "text_key").agg(F.collect_list(F.struct("n_words", "width", "cells")).alias("sizes"))
     )
+    enough = durable(enough)
+    size = enough.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda n, s: n + F.size(s["cells"])))).first()[0] or 0
+    enough = F.broadcast(enough) if size <= BROADCAST_CELLS else enough  # texts are shuffled for very many hits only
     texts = docs.select(docs[id_col].alias("doc"), F.xxhash64(docs[text_col]).alias("key"), docs[text_col].alias("text"))
     cut = texts.join(enough, F.expr("doc <=> id and key = text_key")).select("id", "text_key", normal_words(F.col("text")).alias("words"), "sizes")
     last = F.greatest(F.lit(0), F.size("words") - 2 * F.col("n_words"))
