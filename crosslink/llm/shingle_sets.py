@@ -285,18 +285,21 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     known = few(durable(linked.select("text_key", F.coalesce("reference", "key").alias("reference"), "group")))
     first = _first_shingles(texts.join(known, "text_key", "left"), words, percent, _frequent(texts, words))
     met = compared(_meetings(durable(_shared(first)), percent))
-    grouped = groups(first_links, edges(met))
 
     # What is still apart: sets whose references don't decide.
-    group_of = lambda name: grouped.toDF(name, f"group_{name}")
-    apart = F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
-    open_pairs = durable(met.where(~alike).join(group_of("a"), "a", "left").join(group_of("b"), "b", "left").where(apart).select("a", "b", "common"))
+    open_pairs = met.where(~alike).select("a", "b", "common")
     members = sets.join(references, "key", "left").select(F.coalesce("reference", "key").alias("reference"), "key", "n", F.coalesce("apart", F.lit(0)).alias("apart"), "sketch")
     mine, theirs = (members.toDF(x, *[f"{name}_{x}" for name in members.columns[1:]]) for x in ("a", "b"))
+    # First the sets under ``a`` are held against ``b`` itself, which its own sets resemble.
+    spread = members.groupBy("reference").agg(F.max("apart").alias("widest"), F.min("n").alias("least_n"))
+    heads_b = sets.select("key", "n", "sketch").join(spread, F.col("key") == F.col("reference")).select(F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b"), "widest", "least_n")
+    near_head = _similar(F.least(_most_common() + F.col("widest"), F.col("n_a")), F.col("n_a"), F.col("least_n"), percent)
+    headed = open_pairs.join(heads_b, "b")
+    reached = headed.join(mine, (headed["a"] == mine["a"]) & near_head).select(headed["a"], headed["b"], "common", "key_a", "n_a", "apart_a", "sketch_a")
     bound = F.least(F.col("common") + F.col("apart_a") + F.col("apart_b"), "n_a", "n_b")
     may_link = _similar(bound, F.col("n_a"), F.col("n_b"), percent) & _similar(_most_common(), F.col("n_a"), F.col("n_b"), percent)
-    undecided = open_pairs.join(mine, "a").join(theirs, (open_pairs["b"] == theirs["b"]) & may_link)
-    undecided = undecided.where((F.col("key_a") != F.col("a")) | (F.col("key_b") != open_pairs["b"])).select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
+    undecided = reached.join(theirs, (reached["b"] == theirs["b"]) & may_link).select(reached["a"], reached["b"], "key_a", "key_b")
+    undecided = undecided.where((F.col("key_a") != F.col("a")) | (F.col("key_b") != F.col("b"))).select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
     grouped = groups(first_links, edges(met), edges(compared(undecided)))
 
     placed = sets.select("key", "least").join(grouped, "key", "left").withColumn("group", F.coalesce("group", "key"))
