@@ -20,12 +20,13 @@ EVENTS = "page_id bigint, crawl_id bigint, page_no bigint, event_pos int, e vari
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A stored table, or an empty one where nothing has been written yet."""
+    """A stored table with the columns of ``schema`` in order, or an empty one where nothing has been written yet."""
+    nothing = spark.createDataFrame([], schema)
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*nothing.columns)
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], schema)
+            return nothing
         raise
 
 

@@ -107,7 +107,7 @@ def test_history_follows_late_crawls_and_tells_changes(spark, landed, tmp_path):
         assert {(r.board_crawl_id, r.prev_board_crawl_id, r.matched_polymarket, r.n_change) for r in changes} == {
             (1, None, "Rain", 1), (2, 1, "Rain", -1), (2, 1, "Flood", 1)
         }
-        assert len(changes) == 3
+        assert len(changes) == 3 and changes[0].__fields__ == ["board_crawl_id", "prev_board_crawl_id", *link.LINK_COLUMNS, "n_change"]
 
 
 def test_winner_changes(spark, landed):
