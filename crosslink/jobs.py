@@ -21,6 +21,7 @@ from crosslink.operators.encoders import with_model_vectors
 from crosslink.operators.sentence_model import sentence_encoder
 from crosslink.operators.vectors import CHECK_FAILURES, audit_vectors, usable_vectors
 from crosslink.plans import board, crawls, history, incremental, link, listing, nightly, options, reports
+from crosslink.plans.states import StateTable
 from crosslink.session import scratch_dir
 from crosslink.sources import pages
 from crosslink.sources.snapshots import read_snapshot_json, stored_bytes, write_json_lines, write_snapshot
@@ -336,9 +337,14 @@ def snapshot_link_model(spark: SparkSession, base: str, out: str | None = None)
 # ---------------------------------------------------------------- landed pages
 
 
-def _landings(spark: SparkSession, base: str, venue: str) -> pages.Landings:
+def _landings(spark: SparkSession, base: str, venue: str, store: str | None = None) -> pages.Landings:
+    """A venue's landings; with a ``store`` folder that runs share, only those that landed since are read."""
     (raw,) = _read(spark, base, T.LISTING_PAGES if venue == pages.LISTING else T.BOARD_PAGES)
-    return pages.Landings(raw, venue)
+    if store is None:
+        return pages.Landings(raw, venue)
+    kept = PageStore(spark, store, venue)
+    kept.add(raw, uuid.uuid4().hex)
+    return kept.landings()
 
 
 def listing_page_audit(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -426,14 +432,7 @@ def board_absent_defaults(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _nightly_inputs(spark: SparkSession, base: str, store: str | None = None) -> nightly.NightlyInputs:
-    if store is None:
-        return nightly.NightlyInputs(_landings(spark, base, pages.LISTING), _landings(spark, base, pages.BOARD))
-    found = []
-    for venue, table in ((pages.LISTING, T.LISTING_PAGES), (pages.BOARD, T.BOARD_PAGES)):
-        kept = PageStore(spark, store, venue)
-        kept.add(T.load(spark, base, table), uuid.uuid4().hex)
-        found.append(kept.landings())
-    return nightly.NightlyInputs(*found)
+    return nightly.NightlyInputs(*[_landings(spark, base, venue, store) for venue in (pages.LISTING, pages.BOARD)])
 
 
 def _vector_linker(spark: SparkSession, base: str):
@@ -468,40 +467,16 @@ def nightly_snapshot_hashed(spark: SparkSession, base: str, out: str | None = No
 # ---------------------------------------------------------------- crawl history
 
 
-def _upsert_by_crawl(spark: SparkSession, per_crawl: DataFrame, key: str, fields: list[str], folder: str) -> DataFrame:
-    """Merge each crawl's per-key rows into a stored state table, one crawl at a time.
-
-    The per-crawl rows are staged once, partitioned by crawl, so each merge reads only its
-    crawl. Every merge writes a new version of the state table (cutting the lineage); the
-    last version is returned. The loop runs over crawl ids, a handful of values per month.
-    """
-    staged = f"{folder}/by_crawl"
-    crawls.as_state(per_crawl, key).withColumn("crawl_id", F.col("last_order.crawl_id")).write.mode(
-        "overwrite"
-    ).partitionBy("crawl_id").parquet(staged)
-    stage = spark.read.parquet(staged)
-    crawl_ids = sorted(r["crawl_id"] for r in stage.select("crawl_id").distinct().collect())
-    state = crawls.empty_state(per_crawl, key)
-    for version, crawl_id in enumerate(crawl_ids):
-        batch = stage.where(F.col("crawl_id") == crawl_id).drop("crawl_id")
-        path = f"{folder}/state/v{version:05d}"
-        crawls.merge_states(state, batch, key).write.mode("overwrite").parquet(path)
-        state = spark.read.parquet(path)
-    return crawls.state_table(state, key, fields)
-
-
-def board_state_upsert(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Current state of every board market ticker, merged crawl by crawl into a stored table."""
-    land = _landings(spark, base, pages.BOARD)
-    per_crawl = crawls.crawl_states(crawls.board_rows(land), "ticker", crawls.BOARD_STATE_FIELDS, crawls.BOARD_FEED)
-    return _upsert_by_crawl(spark, per_crawl, "ticker", crawls.BOARD_STATE_FIELDS, out or scratch_dir(spark, "board_state"))
+def board_state_upsert(spark: SparkSession, base: str, out: str | None = None, store: str | None = None) -> DataFrame:
+    """Current state of every board market ticker; a run with the same ``out`` merges the crawls that are new or changed."""
+    land = _landings(spark, base, pages.BOARD, store)
+    return StateTable(spark, out or scratch_dir(spark, "board_state"), pages.BOARD).update(land)
 
 
-def listing_state_upsert(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Current state of every listing event id, merged crawl by crawl into a stored table."""
-    land = _landings(spark, base, pages.LISTING)
-    per_crawl = crawls.crawl_states(crawls.listing_rows(land), "id", crawls.LISTING_STATE_FIELDS, crawls.LISTING_FEED)
-    return _upsert_by_crawl(spark, per_crawl, "id", crawls.LISTING_STATE_FIELDS, out or scratch_dir(spark, "listing_state"))
+def listing_state_upsert(spark: SparkSession, base: str, out: str | None = None, store: str | None = None) -> DataFrame:
+    """Current state of every listing event id; a run with the same ``out`` merges the crawls that are new or changed."""
+    land = _landings(spark, base, pages.LISTING, store)
+    return StateTable(spark, out or scratch_dir(spark, "listing_state"), pages.LISTING).update(land)
 
 
 def board_crawl_changes(spark: SparkSession, base: str) -> DataFrame:

@@ -5,6 +5,8 @@ part for each call: ``facts`` (one row per landing, see :func:`crosslink.sources
 and ``events`` (the events of good landings, see :func:`crosslink.sources.pages.page_elements`). A
 later landing can change which one is accepted for a page, so the events of all good ones are
 kept. Facts are written last: a part without finished facts counts as not read, and is written anew.
+
+:class:`CrawlVersions` keeps rows made from crawls, where a crawl's rows can be replaced by later ones.
 """
 
 from __future__ import annotations
@@ -62,3 +64,35 @@ class PageStore:
         events = read_or_empty(self.spark, f"{self.folder}/events", EVENTS)
         read = events.join(facts.select("page_id", "part"), ["page_id", "part"], "left_semi")  # not what a stopped run left
         return P.Landings(None, self.venue, facts=facts.drop("part"), stored=read.drop("part"))
+
+
+class CrawlVersions:
+    """Per-crawl rows kept as versions: ``rows/batch=N/crawl_id=C`` plus ``manifest/batch=N``."""
+
+    def __init__(self, spark: SparkSession, folder: str, empty_schema: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.empty_schema = empty_schema
+        self.schema = spark.createDataFrame([], empty_schema).schema
+
+    def write(self, rows: DataFrame, crawl_ids: list[int], batch_id: int) -> None:
+        rows.write.mode("overwrite").partitionBy("crawl_id").parquet(f"{self.folder}/rows/batch={batch_id}")
+        manifest = self.spark.createDataFrame([(int(c),) for c in crawl_ids], "crawl_id bigint")
+        manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/manifest/batch={batch_id}")
+
+    def current(self) -> DataFrame:
+        """Each crawl's rows from the latest batch that rewrote it."""
+        try:
+            manifest = self.spark.read.parquet(f"{self.folder}/manifest")
+        except Exception as err:  # nothing processed yet
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return self.spark.createDataFrame([], self.empty_schema)
+            raise
+        latest = manifest.groupBy("crawl_id").agg(F.max("batch").alias("batch"))
+        try:
+            rows = self.spark.read.parquet(f"{self.folder}/rows")
+        except Exception as err:  # every rewrite so far produced no rows
+            if "UNABLE_TO_INFER_SCHEMA" in str(err) or "PATH_NOT_FOUND" in str(err):
+                return self.spark.createDataFrame([], self.empty_schema)
+            raise
+        return rows.join(F.broadcast(latest), ["crawl_id", "batch"]).to(self.schema)

@@ -27,9 +27,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crosslink.plans import crawls
+from crosslink.plans.states import StateTable
 from crosslink.sources import pages as P
 from crosslink.sources.snapshots import nested_as_json
+from crosslink.sources.store import CrawlVersions
 
 PAGE_SCHEMA = {
     P.LISTING: "page_id bigint, crawl_id bigint, page_no bigint, request_offset bigint, fetched_at timestamp, http_status int, body string",
@@ -54,38 +55,6 @@ def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], c
     query.awaitTermination()
 
 
-class CrawlVersions:
-    """Per-crawl rows kept as versions: ``rows/batch=N/crawl_id=C`` plus ``manifest/batch=N``."""
-
-    def __init__(self, spark: SparkSession, folder: str, empty_schema: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.empty_schema = empty_schema
-        self.columns = spark.createDataFrame([], empty_schema).columns
-
-    def write(self, rows: DataFrame, crawl_ids: list[int], batch_id: int) -> None:
-        rows.write.mode("overwrite").partitionBy("crawl_id").parquet(f"{self.folder}/rows/batch={batch_id}")
-        manifest = self.spark.createDataFrame([(int(c),) for c in crawl_ids], "crawl_id bigint")
-        manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/manifest/batch={batch_id}")
-
-    def current(self) -> DataFrame:
-        """Each crawl's rows from the latest batch that rewrote it."""
-        try:
-            manifest = self.spark.read.parquet(f"{self.folder}/manifest")
-        except Exception as err:  # nothing processed yet
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return self.spark.createDataFrame([], self.empty_schema)
-            raise
-        latest = manifest.groupBy("crawl_id").agg(F.max("batch").alias("batch"))
-        try:
-            rows = self.spark.read.parquet(f"{self.folder}/rows")
-        except Exception as err:  # every rewrite so far produced no rows
-            if "UNABLE_TO_INFER_SCHEMA" in str(err) or "PATH_NOT_FOUND" in str(err):
-                return self.spark.createDataFrame([], self.empty_schema)
-            raise
-        return rows.join(F.broadcast(latest), ["crawl_id", "batch"]).select(*self.columns)
-
-
 class LandingLog:
     """Durable log of arrived landings, one folder per batch, partitioned by crawl."""
 
@@ -192,47 +161,11 @@ def crawl_health_stream(spark: SparkSession, base: str, folder: str) -> DataFram
     return parts[0].unionByName(parts[1])
 
 
-STATE_SCHEMA = {
-    P.BOARD: ("ticker", crawls.BOARD_STATE_FIELDS, crawls.BOARD_FEED),
-    P.LISTING: ("id", crawls.LISTING_STATE_FIELDS, crawls.LISTING_FEED),
-}
-
-
 def state_stream(spark: SparkSession, base: str, venue: str, folder: str) -> DataFrame:
     """Current state per key (ticker or event id), kept up to date as landings stream in.
 
-    Each touched crawl's per-key rows are recomputed and versioned; after every batch the
-    state table is rebuilt from the latest per-crawl rows with the order-free merge and
-    written as a new version, which the next reader picks up.
+    Each batch merges the crawls that it touched into the stored state table.
     """
-    key, fields, feed = STATE_SCHEMA[venue]
-    sample = _per_crawl_schema(spark, key, fields, venue)
-    versions = CrawlVersions(spark, f"{folder}/per_crawl", sample)
-
-    def recompute(land: P.Landings, touched: list[int], batch_id: int) -> None:
-        rows = crawls.board_rows(land) if venue == P.BOARD else crawls.listing_rows(land)
-        per_crawl = crawls.crawl_states(rows, key, fields, feed)
-        versions.write(per_crawl.select("crawl_id", key, "started_at", "s"), touched, batch_id)
-        current = versions.current()
-        state = crawls.merge_states(crawls.empty_state(current, key), crawls.as_state(current, key), key)
-        crawls.state_table(state, key, fields).write.mode("overwrite").parquet(f"{folder}/state/batch={batch_id:06d}")
-
-    stream_pages(spark, base, venue, folder, recompute)
-    return _latest_version(spark, f"{folder}/state")
-
-
-def _per_crawl_schema(spark: SparkSession, key: str, fields: list[str], venue: str) -> str:
-    types = {
-        "event_ticker": "string", "status": "string", "yes_bid_dollars": "string", "yes_ask_dollars": "string",
-        "no_bid_dollars": "string", "no_ask_dollars": "string", "volume": "bigint" if venue == P.BOARD else "double",
-        "title": "string", "endDate": "string", "liquidity": "double", "closed": "boolean",
-    }
-    struct = ", ".join(f"{f}: {types[f]}" for f in fields)
-    return f"crawl_id bigint, {key} string, started_at timestamp, s struct<{struct}>"
-
-
-def _latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The newest ``batch=`` folder below ``path`` (names sort by batch id)."""
-    versions = spark.read.parquet(path)
-    newest = versions.agg(F.max("batch")).first()[0]
-    return spark.read.parquet(f"{path}/batch={newest:06d}")
+    table = StateTable(spark, folder, venue)
+    stream_pages(spark, base, venue, folder, lambda land, touched, batch_id: table.merge(land, touched, batch_id))
+    return table.current()

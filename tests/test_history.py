@@ -110,6 +110,27 @@ def test_history_follows_late_crawls_and_tells_changes(spark, landed, tmp_path):
         assert len(changes) == 3 and changes[0].__fields__ == ["board_crawl_id", "prev_board_crawl_id", *link.LINK_COLUMNS, "n_change"]
 
 
+def test_state_table_merges_new_and_changed_crawls(spark, landed, tmp_path):
+    folders = {"out": f"{tmp_path}/state", "store": f"{tmp_path}/store"}
+    run = lambda name, rows, **more: {
+        r.id: (r.title, r.closed, r.first_crawl_id, r.last_crawl_id, r.n_crawls)
+        for r in jobs.listing_state_upsert(spark, landed(name, rows, BOARD_PAGES), **more).collect()
+    }
+    first = {"10": ("Rain", False, 1, 1, 1), "11": ("Snow", False, 1, 1, 1), "9": ("Old", True, 1, 1, 1)}
+    assert run("one", LISTING_PAGES[:2], **folders) == first
+    second = {**first, "12": ("Storm", False, 2, 2, 1), "10": ("Rain", False, 1, 2, 2)}
+    assert run("two", LISTING_PAGES, **folders) == second
+    assert run("two again", LISTING_PAGES, **folders) == second
+    # The page of crawl 2 lands anew without event 10, whose older state counts again, and 12 leaves.
+    late = LISTING_PAGES + [_page(8, 2, 0, 5, 1, [_event("13", "Hail"), _event("11", "Sleet")])]
+    third = {**first, "13": ("Hail", False, 2, 2, 1), "11": ("Sleet", False, 1, 2, 2)}
+    assert run("late", late, **folders) == third == run("afresh", late)
+    # A page of the oldest crawl lands anew; newer crawls keep their say.
+    older = late + [_page(9, 1, 0, 6, 1, [_event("11", "Slush"), _event("9", "Older")])]
+    fourth = {"13": third["13"], "11": third["11"], "9": ("Older", False, 1, 1, 1)}
+    assert run("older", older, **folders) == fourth == run("older afresh", older)
+
+
 def test_winner_changes(spark, landed):
     base = landed("all", LISTING_PAGES, BOARD_PAGES)
     land = P.Landings(spark.read.parquet(f"{base}/listing_pages.parquet"), P.LISTING)
