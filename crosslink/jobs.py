@@ -18,9 +18,9 @@ from crosslink.functions.order import feed_order_columns
 from crosslink.operators.approximate import approx_nearest
 from crosslink.operators.encoders import hashed_text_vectors as _hashed_text_vectors
 from crosslink.operators.encoders import with_model_vectors
-from crosslink.operators.sentence_model import sentence_encoder
+from crosslink.operators.sentence_model import model_versions, sentence_encoder
 from crosslink.operators.vectors import CHECK_FAILURES, audit_vectors, usable_vectors
-from crosslink.plans import board, crawls, history, incremental, link, listing, nightly, options, reports
+from crosslink.plans import board, confidence, crawls, history, incremental, link, listing, nightly, options, reports
 from crosslink.plans.states import StateTable
 from crosslink.session import scratch_dir
 from crosslink.sources import pages
@@ -231,6 +231,12 @@ def approx_score_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return reports.score_quantiles(_Linked(spark, base).winners)
 
 
+def link_confidence(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each market's winner is a real match, by how often meaningless vectors score as high."""
+    run = _Linked(spark, base)
+    return confidence.link_confidence(run.queries, run.candidates, run.winners)
+
+
 def winner_load(spark: SparkSession, base: str) -> DataFrame:
     return reports.winner_load(_Linked(spark, base).winners)
 
@@ -334,6 +340,18 @@ def snapshot_link_model(spark: SparkSession, base: str, out: str | None = None)
     return _saved(spark, rows, out or scratch_dir(spark, "snapshot_link_model"), "links")
 
 
+def encoder_upgrade_changes(spark: SparkSession, base: str) -> DataFrame:
+    """What the newest encoder would match each market text to, beside the one before; empty if there is only one."""
+    vocab, weights = _read(spark, base, T.ENCODER_VOCAB, T.ENCODER_WEIGHTS)
+    versions = model_versions(weights)[:2]
+    new, old = (
+        with_model_vectors(sentence_encoder(*[table.where(F.col("model_id") == version) for table in (vocab, weights)]))
+        for version in (versions[0], versions[-1])
+    )
+    texts = match_texts(spark, base)
+    return confidence.match_changes(texts if len(versions) == 2 else texts.limit(0), old, new)
+
+
 # ---------------------------------------------------------------- landed pages
 
 
