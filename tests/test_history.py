@@ -82,6 +82,11 @@ def test_nightly_run_reads_new_landings_only(spark, landed, tmp_path):
     assert {(r.venue, r.crawl_id) for r in spark.read.parquet(f"{out}/crawls_used").collect()} == {("listing", 2), ("board", 2)}
 
 
+def test_nightly_run_by_hashed_texts(spark, landed):
+    pages = [_page(1, 1, 0, 1, 2, [_event("10", "Dry night"), _event("9", "Wet day?")]), _page(2, 1, 1, 1, 2, [])]
+    assert _links(jobs.nightly_snapshot_hashed(spark, landed("texts", pages, BOARD_PAGES[:1]))) == [("Wet?", "Wet day?", "m9", "0.3")]
+
+
 def test_runs_by_date_resume(spark, landed, tmp_path):
     base, out = landed("all", LISTING_PAGES, BOARD_PAGES), f"{tmp_path}/runs"
     day = lambda n: dt.date(2026, 3, n)
@@ -174,6 +179,10 @@ def test_records_with_differing_keys_and_types(spark):
     land = P.Landings(spark.createDataFrame([_page(1, 1, 0, 1, 1, body), _page(2, 1, 1, 1, 1, [])], LISTING), P.LISTING)
     found = P.infer_records(P.listing_page_events(land.elements(), open_only=False)).orderBy("event_pos")
     assert sorted(found.columns) == sorted(["crawl_id", "page_no", "event_pos", "id", "a", "b", "closed"])
+    served = P.listing_page_events(land.elements(), open_only=False)
+    assert {r.key_name: tuple(r)[1:] for r in P.key_profile(served).collect()} == {
+        "id": (2, 0, ["number", "string"]), "a": (2, 0, ["number"]), "closed": (1, 0, ["boolean"]), "b": (1, 0, ["object"])
+    }
     rows = found.collect()
     assert [r.a and float(r.a) for r in rows] == [1.0, None, 2.5] and [r.closed for r in rows] == [False, None, None]
     assert rows[0].b is None and [str(x) for x in rows[1].b.d] == ["1"]
