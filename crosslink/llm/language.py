@@ -31,6 +31,17 @@ def ngrams(word: str) -> list[str]:
     return [edged[i : i + n] for n in (1, 2, 3) for i in range(len(edged) - n + 1) if edged[i : i + n] != "_"]
 
 
+def codes(word: str) -> np.ndarray:
+    """The word's n-grams as numbers that sort like the n-grams themselves."""
+    letters = np.frombuffer(f"_{word}_".encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
+    second = letters[1:] << 21
+    return np.concatenate([letters[1:-1] << 42, (letters[:-1] << 42) | second, (letters[:-2] << 42) | second[:-1] | letters[2:]])
+
+
+def code(gram: str) -> int:
+    return sum(ord(letter) << shift for letter, shift in zip(gram, (42, 21, 0)))
+
+
 @dataclass
 class Profiles:
     """The ranked n-grams of each language, the languages with most texts first."""
@@ -40,18 +51,17 @@ class Profiles:
 
     def __post_init__(self):
         self.languages = list(self.ranked)
-        self.numbers = {gram: i for i, gram in enumerate(sorted({g for grams in self.ranked.values() for g in grams}))}
-        self.places = np.full((len(self.languages), len(self.numbers)), -1)
+        self.known = np.array(sorted({code(gram) for grams in self.ranked.values() for gram in grams}), dtype=np.int64)
+        self.places = np.full((len(self.languages), len(self.known) + 1), -1)  # the last column is for unknown n-grams
         for row, grams in zip(self.places, self.ranked.values(), strict=True):
-            row[[self.numbers[g] for g in grams]] = np.arange(len(grams))
+            row[np.searchsorted(self.known, [code(gram) for gram in grams])] = np.arange(len(grams))
 
-    def known(self, word: str) -> np.ndarray:
-        """The numbers of a word's n-grams that some profile has."""
+    def _codes(self, word: str) -> np.ndarray:
         found = self.words.get(word)
         if found is None:
             if len(self.words) >= REMEMBERED_WORDS:
                 self.words.clear()
-            found = np.array([self.numbers[g] for g in ngrams(word) if g in self.numbers], dtype=np.int32)
+            found = codes(word)
             if len(word) <= 40:
                 self.words[word] = found
         return found
@@ -61,13 +71,13 @@ class Profiles:
         counts = Counter(WORD.findall((text or "").lower()))
         if not counts or not self.languages:
             return UNDETERMINED, 0.0
-        grams = [self.known(word) for word in counts]
+        grams = [self._codes(word) for word in counts]
         times = np.repeat(np.fromiter(counts.values(), float, len(counts)), [len(g) for g in grams])
-        often = np.bincount(np.concatenate(grams), weights=times, minlength=len(self.numbers))
-        own = np.argsort(-often, kind="stable")[: min(PLACES, np.count_nonzero(often))]
-        if not len(own):
-            return self.languages[0], 0.0
-        there = self.places[:, own]
+        distinct, which = np.unique(np.concatenate(grams), return_inverse=True)
+        own = distinct[np.argsort(-np.bincount(which, weights=times), kind="stable")[:PLACES]]
+        column = np.searchsorted(self.known, own)
+        column[np.append(self.known, -1)[column] != own] = len(self.known)
+        there = self.places[:, column]
         off = np.where(there < 0, PLACES, np.abs(there - np.arange(len(own)))).sum(axis=1)
         best = int(off.argmin())
         return self.languages[best], 1 - float(off[best]) / (PLACES * len(own))

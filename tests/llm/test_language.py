@@ -7,14 +7,13 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from crosslink.llm import jobs
-from crosslink.llm.language import PLACES, WORD, Profiles, ngrams, predict_languages
+from crosslink.llm.language import PLACES, WORD, Profiles, code, codes, ngrams, predict_languages
 
 
 def test_distance_equals_a_plain_count():
     own = Profiles({"aa": ["a", "_a", "la", "o"], "bb": ["b", "o", "_b", "bo"]})
-    known = {"a", "_a", "la", "o", "b", "_b", "bo"}
-    for text in ["la la bo", "bob o", "Aa ob la", "o"]:
-        counts = Counter(g for w in WORD.findall(text.lower()) for g in ngrams(w) if g in known)
+    for text in ["la la bo", "bob o", "Aa ob la", "o", "zz \U00020000a é", "zebra " * 9 + "bo"]:
+        counts = Counter(g for w in WORD.findall(text.lower()) for g in ngrams(w))
         order = sorted(counts, key=lambda g: (-counts[g], g))
         off = {lang: sum(abs(i - grams.index(g)) if g in grams else PLACES for i, g in enumerate(order)) for lang, grams in own.ranked.items()}
         lang, score = own.predict(text)
@@ -22,6 +21,11 @@ def test_distance_equals_a_plain_count():
         assert abs(score - (1 - off[lang] / (PLACES * len(order)))) < 1e-12
 
 
+def test_numbers_stand_for_ngrams():
+    for word in ["a", "ab", "été", "\U00020000a"]:
+        assert sorted(codes(word)) == [code(gram) for gram in sorted(ngrams(word))]
+
+
 def test_odd_rows(spark):
     own = Profiles({"aa": ["a"], "bb": ["b"]})
     rows = [(1, None, "x"), (1, "12 !?", "x"), (2, "", "x"), (None, "b", "x"), (3, "zz", "x")]
