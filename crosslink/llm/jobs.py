@@ -59,6 +59,11 @@ def quality_verdicts(spark: SparkSession, base: str, policy: str = "prose-1") ->
     )
 
 
+def quality_ablation(spark: SparkSession, base: str, policy: str = "prose-1") -> DataFrame:
+    """What each rule of a policy rejects among all documents, and what it alone rejects."""
+    return quality.ablation(quality.quality_ledger(load(spark, base, "documents")), policy)
+
+
 def secret_spans(spark: SparkSession, base: str) -> DataFrame:
     """Find credentials in every document; documents count as repositories and sources as their owners."""
     found = secrets.scan_secrets(load(spark, base, "documents"))

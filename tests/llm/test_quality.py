@@ -8,6 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from crosslink.llm import jobs
 from crosslink.llm.quality import ablation, mask, passes, quality_ledger
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -54,3 +55,10 @@ def test_policies_and_ablation_read_only_the_bits(spark):
     assert rules["symbols"] == (1, 1)
     assert rules["stuttering"][1] == 0
     assert mask("base-1") == 0b11
+
+
+def test_rules_account_for_every_rejection(spark, sf_small):
+    rules = jobs.quality_ablation(spark, sf_small).collect()
+    rejected = jobs.quality_verdicts(spark, sf_small).where("not kept").count()
+    assert len(rules) == 7 and all(r.rejected >= r.rejected_alone for r in rules)
+    assert sum(r.rejected_alone for r in rules) <= rejected <= sum(r.rejected for r in rules)
