@@ -71,6 +71,16 @@ def test_same_as_all_pairs(spark, monkeypatch, seed):
     assert _found(spark, rows) == _plain(rows)
 
 
+def test_copies_are_linked_through_their_original(spark, monkeypatch):
+    """Copies changed in three places are linked with the original text only, not with each other."""
+    linked, components = [], shingle_sets.connected_components
+    monkeypatch.setattr(shingle_sets, "connected_components", lambda nodes, edges: linked.append(nodes.distinct().count()) or components(nodes, edges))
+    words = [f"w{i}" for i in range(142)]
+    copies = [[f"new{copy}" if i % 47 == copy % 30 + 8 else word for i, word in enumerate(words)] for copy in range(150)]
+    assert {row[2] for row in _found(spark, [(i, " ".join(text)) for i, text in enumerate([*copies, words])])} == {0}
+    assert linked[0] > 120  # before any lists are compared
+
+
 def test_sketches_bound_the_difference(spark):
     rng = np.random.default_rng(5)
     rows = []
