@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crosslink import jobs
 from crosslink.functions.order import numeric_id
-from crosslink.plans import history, link
+from crosslink.plans import history, link, nightly
 from crosslink.sources import pages as P
 from crosslink.sources.snapshots import nested_as_json, read_snapshot_json, write_snapshot
 
@@ -136,6 +136,24 @@ def test_state_table_merges_new_and_changed_crawls(spark, landed, tmp_path):
     assert run("older", older, **folders) == fourth == run("older afresh", older)
 
 
+def test_runs_make_changed_tables_only(spark, landed, tmp_path, monkeypatch):
+    # The first listing page lands anew on day 3, and on day 4 an attempt fails.
+    again = [*LISTING_PAGES[:2], _page(6, 1, 0, 3, 2, [_event("12", "Storm")]), _page(7, 1, 1, 4, 2, None, 502)]
+    quiet = [*BOARD_PAGES[:1], _page(3, 2, 0, 2, 3, "broken")]
+    made = []
+    write = nightly.write_snapshot
+    monkeypatch.setattr(nightly, "write_snapshot", lambda rows, folder, name, **more: made.append((folder[-2:], name)) or write(rows, folder, name, **more))
+    day = lambda n: dt.date(2026, 3, n)
+    found = jobs.nightly_runs(spark, landed("again", again, quiet), f"{tmp_path}/runs").collect()
+    assert sorted(tuple(r) for r in found) == [(day(1), 3, 1, 1, 2, 1, 1), (day(2), 1, 1, 1, 2, 1, 1), (day(3), 1, 1, 1, 1, 1, 1), (day(4), 1, 1, 1, 1, 1, 1)]
+    assert sorted(made) == [("01", "board_markets"), ("01", "links"), ("01", "listing_events"), ("03", "links"), ("03", "listing_events")]
+    for n, title in enumerate(["Rain", "Rain", "Storm", "Storm"], 1):
+        run = f"{tmp_path}/runs/runs/run_date=2026-03-0{n}"
+        assert _links(spark.read.parquet(f"{run}/links.parquet")) == [("Wet?", title, "m10" if title == "Rain" else "m12", "0.3")]
+        assert [r.matched_polymarket for r in spark.read.json(f"{run}/links.json").collect()] == [title]
+        assert [r.event_ticker2 for r in spark.read.parquet(f"{run}/board_markets.parquet").collect()] == ["W-1"]
+
+
 def test_winner_changes(spark, landed):
     base = landed("all", LISTING_PAGES, BOARD_PAGES)
     land = P.Landings(spark.read.parquet(f"{base}/listing_pages.parquet"), P.LISTING)
